@@ -175,11 +175,16 @@ def cells_sql(parsed: str = "parsed") -> str:
 
 
 def row_sql(parsed: str = "parsed") -> str:
-    """SQL for the cleaned rows of one parsed file: ``array<struct<row_no, provider>>``."""
+    """SQL for the rows of one parsed file that hold at least one cell outside the provider column.
+
+    These are exactly the rows present in the long cell table:
+    ``array<struct<row_no, provider>>`` in row order.
+    """
     return _let(
         parsed,
         "_P",
-        "transform(_P.rows, (r, i) -> named_struct('row_no', i + 1, 'provider', r[_P.provider_idx]))",
+        "filter(transform(_P.rows, (r, i) -> named_struct('row_no', i + 1, 'provider', r[_P.provider_idx],"
+        " 'has', exists(sequence(0, size(r) - 1), j -> j != _P.provider_idx AND r[j] IS NOT NULL))), s -> s.has)",
     )
 
 
@@ -272,7 +277,7 @@ def cells_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     )
 
 
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
 
 
 def number_or_null(text: Column) -> Column:
