@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statgrid.operators.ordering import global_index
+from statgrid.session import shared_dir
 from statgrid.sources.tables import distinct_by_key, read_table
 
 QUERY_TEXT_LIMIT = 500
@@ -151,6 +152,7 @@ def cache_misses(events: DataFrame, ttl_days: int = CACHE_TTL_DAYS) -> DataFrame
     are bounded by the time span of the log divided by the time-to-live, and
     each round's frontier is checkpointed so lineage stays short.
     """
+    shared_dir(events.sparkSession)
     ev = events.select(request_key().alias("key"), "ts", "event_id").checkpoint()
     first = ev.groupBy("key").agg(F.min(F.struct("ts", "event_id")).alias("m")).checkpoint()
     found = [first]
@@ -233,9 +235,20 @@ def feedback_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: exact distinct events, approximate distinct question texts and sessions."""
-    q = read_table(spark, data_dir, "query_log")
+    q = query_events(spark, data_dir)
     return q.groupBy(F.to_date("ts").alias("day")).agg(
-        F.count_distinct("event_id").alias("n_events"),
+        F.count(F.lit(1)).alias("n_events"),
         F.approx_count_distinct("query", 0.01).alias("distinct_queries"),
         F.approx_count_distinct("session_id", 0.01).alias("distinct_sessions"),
     )
+
+
+# Expiry of every cache entry at 2025-09-01 00:00 UTC under the 30-day time-to-live, as plain SQL.
+CACHE_EXPIRY_SQL = """
+WITH c AS (SELECT DISTINCT cache_key, cached_at FROM cache_entries),
+d AS (SELECT cache_key, cached_at,
+             epoch_us(TIMESTAMPTZ '2025-09-01 00:00:00+00') - epoch_us(cached_at) AS us FROM c)
+SELECT cache_key, cached_at, us > 30 * 86400000000 AS expired,
+       CAST(floor(us / 86400000000.0) AS BIGINT) AS age_days
+FROM d
+"""
