@@ -338,18 +338,17 @@ def _question_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions(spark, data_dir).select("query", expand_synonyms(kw).alias("k"))
 
 
-def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top five catalogue titles per question by keyword overlap, with scores and years.
+def rank_titles(spark: SparkSession, data_dir: str, qk: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` catalogue titles per question of ``qk`` (``query``, keyword array ``k``) by keyword overlap.
 
     Keyword containment is decided once on the two vocabularies (question
     words and catalogue words) by an n-gram-blocked join; questions are then
     joined to files through the matching pairs.  Titles with no match score
-    0.5, so only the first five titles by name can fill the ranking besides
-    the matched ones.
+    0.5, so only the first ``k`` titles by name can fill the ranking besides
+    the matched ones.  Returns ``query, rank, title, score, match_percentage, years``.
     """
     cat = ingest.catalogue(spark, data_dir).select("file_name", "title", "academic_year", "keywords_title", "keywords_columns")
     fkw = cat.select("title", "file_name", F.explode(F.array_distinct(F.concat("keywords_title", "keywords_columns"))).alias("fk"))
-    qk = _question_keywords(spark, data_dir)
     n = qk.select("query", F.size("k").alias("n"))
     words = qk.select("query", F.explode("k").alias("qk"))
     qv = words.select("qk").distinct()
@@ -362,7 +361,7 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     best = hits.join(n, "query").groupBy("query", "title").agg(F.max("matched").alias("matched"), F.first("n").alias("n"))
     titles = cat.groupBy("title").agg(F.sort_array(F.collect_set("academic_year")).alias("years"))
-    first_titles = titles.orderBy("title").limit(TOP_K).select("title")
+    first_titles = titles.orderBy("title").limit(k).select("title")
     filler = n.join(F.broadcast(first_titles), how="cross").withColumn("matched", F.lit(0))
     cand = best.unionByName(filler.select("query", "title", "matched", "n")).groupBy("query", "title").agg(
         F.max("matched").alias("matched"), F.first("n").alias("n")
@@ -370,8 +369,14 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     pct, score = _score(F.col("matched"), F.col("n"))
     cand = cand.select("query", "title", pct.alias("match_percentage"), score.alias("score"))
     w = Window.partitionBy("query").orderBy(F.col("score").desc(), "title")
-    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= TOP_K)
-    return ranked.join(F.broadcast(titles), "title").select(
+    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.join(F.broadcast(titles), "title").select("query", "rank", "title", "score", "match_percentage", "years")
+
+
+def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five catalogue titles per question by keyword overlap, with scores and years."""
+    ranked = rank_titles(spark, data_dir, _question_keywords(spark, data_dir), TOP_K)
+    return ranked.select(
         "query",
         "rank",
         F.concat(F.lit("group_"), F.col("rank").cast("string")).alias("group_id"),
