@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from statgrid.operators import stats
 from statgrid.plans import ingest, series
-from statgrid.plans.datasets import chosen_files, column_type_buckets, kept_rows
+from statgrid.plans.datasets import chosen_cells, chosen_files, kept_rows
+from statgrid.session import shared_dir
 
 ENROLMENT_TITLE = "Student enrolments by provider and domicile"
 ACCOMMODATION_TITLE = "Term-time accommodation of students by provider"
@@ -130,7 +132,9 @@ def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sections: merged frame (rows per source file), column type buckets,
     describe, Pearson and Spearman matrices, strong pairs, matrix statistics
-    and missing-value profile.  One row per (section, title, item) with the
+    and missing-value profile, all over the chosen file of each title and
+    year.  The series cells and the Pearson pairs are checkpointed once and
+    every section reads them, so the raw files are parsed a single time.  One row per (section, title, item) with the
     figures as a JSON object, so the report is one table that can be written
     as JSON.
     """
@@ -144,16 +148,24 @@ def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.to_json(F.struct(*[c for c in df.columns])).alias("detail"),
         )
 
-    merged = kept_rows(spark, data_dir).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+    shared_dir(spark)
+    cells = chosen_cells(spark, data_dir).checkpoint()
+    tables = series.observations_from(cells)
+    pearson = series.pearson_pairs(spark, data_dir, tables).checkpoint()
+    merged = tables[0].groupBy("title", "file_name").agg(F.count(F.lit(1)).alias("rows"))
+    types = cells.groupBy("title", "file_name", "column_name").agg(
+        F.when(F.bool_and(F.col("value_num").isNotNull()), "numeric").otherwise("categorical").alias("bucket"),
+        F.count(F.lit(1)).alias("n_values"),
+    )
     parts = [
-        section("merged_frame", merged, None, ["file_name"]),
-        section("column_types", column_type_buckets(spark, data_dir), None, ["file_name", "column_name"]),
-        section("describe", series.describe_columns(spark, data_dir), "title", ["variable"]),
-        section("pearson", series.pearson_pairs(spark, data_dir), "title", ["var1", "var2"]),
-        section("spearman", series.spearman_pairs(spark, data_dir), "title", ["var1", "var2"]),
-        section("strong_pairs", series.strong_pairs(spark, data_dir), "title", ["var1", "var2"]),
-        section("matrix_stats", series.matrix_stats(spark, data_dir), "title", []),
-        section("missing_profile", series.missing_profile(spark, data_dir), "title", []),
+        section("merged_frame", merged, "title", ["file_name"]),
+        section("column_types", types, "title", ["file_name", "column_name"]),
+        section("describe", series.describe_columns(spark, data_dir, tables), "title", ["variable"]),
+        section("pearson", pearson, "title", ["var1", "var2"]),
+        section("spearman", series.spearman_pairs(spark, data_dir, tables), "title", ["var1", "var2"]),
+        section("strong_pairs", stats.strong_pairs_of(pearson, ["title"]), "title", ["var1", "var2"]),
+        section("matrix_stats", series.matrix_stats(spark, data_dir, tables), "title", []),
+        section("missing_profile", series.missing_profile(spark, data_dir, tables), "title", []),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -161,7 +161,11 @@ def observation_tables(spark: SparkSession, data_dir: str):
     ``title, file_name, row_no, variable, value`` (non-null numbers);
     variables: ``title, variable`` (columns with any number in the title).
     """
-    cells = chosen_cells(spark, data_dir)
+    return observations_from(chosen_cells(spark, data_dir))
+
+
+def observations_from(cells: DataFrame):
+    """(observations, values, variables) from series cells (see ``observation_tables``)."""
     obs = cells.select("title", "file_name", "row_no", "academic_year").distinct()
     values = cells.where(F.col("value_num").isNotNull()).select(
         "title", "file_name", "row_no", F.col("column_name").alias("variable"), F.col("value_num").alias("value")
@@ -170,9 +174,9 @@ def observation_tables(spark: SparkSession, data_dir: str):
     return obs, values, variables
 
 
-def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_columns(spark: SparkSession, data_dir: str, tables=None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of every numeric variable per title."""
-    _, values, _ = observation_tables(spark, data_dir)
+    _, values, _ = tables or observation_tables(spark, data_dir)
     return stats.describe_long(values, TITLE)
 
 
@@ -205,26 +209,26 @@ def summary_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def pearson_pairs(spark: SparkSession, data_dir: str, tables=None) -> DataFrame:
     """Pairwise-complete Pearson r between every pair of numeric variables within each title."""
-    _, values, variables = observation_tables(spark, data_dir)
+    _, values, variables = tables or observation_tables(spark, data_dir)
     return stats.pearson_long(values, variables, TITLE, OBS)
 
 
-def spearman_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def spearman_pairs(spark: SparkSession, data_dir: str, tables=None) -> DataFrame:
     """Pairwise-complete Spearman rho (average ranks for ties) within each title."""
-    _, values, variables = observation_tables(spark, data_dir)
+    _, values, variables = tables or observation_tables(spark, data_dir)
     return stats.spearman_long(values, variables, TITLE, OBS)
 
 
-def strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def strong_pairs(spark: SparkSession, data_dir: str, tables=None) -> DataFrame:
     """Strongly correlated pairs (|r| >= 0.7) per title, strongest first."""
-    return stats.strong_pairs_of(pearson_pairs(spark, data_dir), TITLE)
+    return stats.strong_pairs_of(pearson_pairs(spark, data_dir, tables), TITLE)
 
 
-def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_stats(spark: SparkSession, data_dir: str, tables=None) -> DataFrame:
     """Size, mean absolute correlation (diagonal included) and largest off-diagonal |r| per title."""
-    _, values, variables = observation_tables(spark, data_dir)
+    _, values, variables = tables or observation_tables(spark, data_dir)
     pairs = stats.pearson_long(values, variables, TITLE, OBS)
     diag = values.groupBy("title", "variable").agg(F.count_distinct("value").alias("d")).groupBy("title").agg(
         F.count(F.lit(1)).alias("n_vars"), F.sum(F.when(F.col("d") >= 2, 1).otherwise(0)).alias("n_diag")
@@ -242,9 +246,9 @@ def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_profile(spark: SparkSession, data_dir: str, tables=None) -> DataFrame:
     """Rows, variables, missing cells, complete-row and complete-column percentages and sources per title."""
-    obs, values, variables = observation_tables(spark, data_dir)
+    obs, values, variables = tables or observation_tables(spark, data_dir)
     n_vars = variables.groupBy("title").agg(F.count(F.lit(1)).alias("n_vars"))
     per_obs = values.groupBy("title", "file_name", "row_no").agg(F.count(F.lit(1)).alias("k"))
     per_var = values.groupBy("title", "variable").agg(F.count(F.lit(1)).alias("k"))
