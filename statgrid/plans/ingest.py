@@ -19,9 +19,46 @@ from statgrid.sources.tables import read_table
 FILE_COLUMNS = ("title", "academic_year", "start_year")
 
 
+_PARSED: dict[tuple, str] = {}
+
+
+def _input_version(spark: SparkSession, path: str):
+    """(size, modification time) of a table path, or None when the file system cannot say."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(p)
+        return (summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime())
+    except Exception:
+        return None
+
+
+def parse_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current upload of every file name, cleaned in-row, computed lazily (no write)."""
+    return rf.parse_files(rf.latest_uploads(read_table(spark, data_dir, "raw_files"))).drop("lines", "body")
+
+
 def parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current upload of every file name, cleaned in-row (see ``raw_files.parse_files``)."""
-    return rf.parse_files(rf.latest_uploads(read_table(spark, data_dir, "raw_files")))
+    """The cleaned form of every current raw file, written once per session and input version.
+
+    Cleaning is the expensive step every catalogue, search and statistics job
+    starts from, so the parsed files are written to the shared folder the
+    first time they are needed and read back afterwards (as a cleaned store
+    and its index are).  The key includes the raw table's size, file count
+    and modification time, so a changed input is parsed again.
+    """
+    path = f"{data_dir.rstrip('/')}/raw_files.parquet"
+    version = _input_version(spark, path)
+    if version is None:
+        return parse_raw(spark, data_dir)
+    key = (spark.sparkContext.applicationId, path, version)
+    out = _PARSED.get(key)
+    if out is None:
+        out = fresh_subdir(spark, "parsed")
+        parse_raw(spark, data_dir).write.mode("overwrite").parquet(out)
+        _PARSED[key] = out
+    return spark.read.parquet(out)
 
 
 def catalogue_of(parsed: DataFrame) -> DataFrame:
@@ -77,7 +114,7 @@ def ingest_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
     that written copy, which also cuts the lineage.
     """
     out = out_dir or fresh_subdir(spark, "ingest")
-    parsed = parsed_files(spark, data_dir).drop("lines", "body")
+    parsed = parse_raw(spark, data_dir)
     parsed.write.mode("overwrite").parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")
     rf.cells_from_parsed(parsed, extra=("academic_year",)).write.mode("overwrite").partitionBy(

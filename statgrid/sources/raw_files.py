@@ -110,15 +110,24 @@ def parse_sql(lines: str = "lines") -> str:
         "named_struct("
         "'n', size(_L) - CASE WHEN size(_L) > 1 AND element_at(_L, -1) = '' THEN 1 ELSE 0 END, "
         f"'meta', startswith(_L[0], '{METADATA_PREFIX}'), "
-        f"'marker', array_position(transform(_L, l -> {_marker_test('l')}), true), "
-        f"'shape', {shape})"
+        f"'marker', array_position(transform(_L, l -> {_marker_test('l')}), true))"
     )
-    chosen = (
-        "named_struct('n', _A.n, 'hl', CASE WHEN (CASE WHEN _A.meta THEN 2 WHEN _A.marker > 0 THEN _A.marker"
-        " WHEN _A.shape > 0 THEN _A.shape ELSE 11 END) <= _A.n THEN CAST(CASE WHEN _A.meta THEN 2"
-        " WHEN _A.marker > 0 THEN _A.marker WHEN _A.shape > 0 THEN _A.shape ELSE 11 END AS INT) END,"
-        " 'rule', CASE WHEN _A.meta THEN 'metadata' WHEN _A.marker > 0 THEN 'marker'"
-        " WHEN _A.shape > 0 THEN 'shape' ELSE 'default' END)"
+    # The shape test splits every line, so it only runs when no marker line exists.
+    by_shape = _let(
+        shape,
+        "_S",
+        "CASE WHEN _S > 0 THEN named_struct('hl', CAST(_S AS INT), 'rule', 'shape')"
+        " ELSE named_struct('hl', 11, 'rule', 'default') END",
+    )
+    pick = (
+        "CASE WHEN _A.meta THEN named_struct('hl', 2, 'rule', 'metadata')"
+        " WHEN _A.marker > 0 THEN named_struct('hl', CAST(_A.marker AS INT), 'rule', 'marker')"
+        f" ELSE {by_shape} END"
+    )
+    chosen = _let(
+        pick,
+        "_Q",
+        "named_struct('n', _A.n, 'hl', CASE WHEN _Q.hl <= _A.n THEN _Q.hl END, 'rule', _Q.rule)",
     )
     header = (
         f"coalesce(CASE WHEN _B.hl IS NOT NULL THEN transform(split(_L[_B.hl - 1], '{split}', -1),"
@@ -149,7 +158,8 @@ def parse_sql(lines: str = "lines") -> str:
         "_C",
         "named_struct('n_lines', _B.n, 'header_line', _B.hl, 'rule', CASE WHEN _B.hl IS NOT NULL THEN _B.rule END,"
         " 'header', CASE WHEN _B.hl IS NOT NULL THEN _H END, 'columns', _C,"
-        " 'rows', array_distinct(transform(_R2, r -> transform(_K2, j -> r[j]))),"
+        " 'rows', transform(array_distinct(transform(_R2, r -> to_json(transform(_K2, j -> r[j])))),"
+        " k -> from_json(k, 'array<string>')),"
         f" 'provider_idx', CAST({provider} AS INT))",
     )
     body = _let(keep2, "_K2", result)
