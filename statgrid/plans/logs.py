@@ -56,7 +56,9 @@ def timing_entries(events: DataFrame) -> DataFrame:
         "match_count",
         "_first",
         F.transform("_d", lambda s: s["duration_ms"]).alias("durations_ms"),
-        F.transform("_d", lambda s: F.round(s["duration_ms"] / 1000.0, 2)).alias("durations_sec"),
+        F.transform(
+            "_d", lambda s: F.round(s["duration_ms"].cast("decimal(20,0)") / F.lit(1000).cast("decimal(20,0)"), 2).cast("double")
+        ).alias("durations_sec"),
     )
     return global_index(g, ["_first"], "id").select(
         "id", "query_text", "mission_group", "match_count", "durations_ms", "durations_sec"
