@@ -26,6 +26,7 @@ from statgrid.functions.text import (
 )
 from statgrid.operators.match import contains_pairs, edit_candidates
 from statgrid.plans import ingest
+from statgrid.session import shared_dir
 from statgrid.sources.tables import read_table
 
 # Reference year that 'past N years' counts back from.
@@ -263,7 +264,8 @@ def typo_matches(qs: DataFrame, providers: DataFrame, k: int = MAX_TYPO_DISTANCE
     candidate pair then scans the question's runs of as many words as the
     name has, keeping the least distance and the first run reaching it.
     """
-    q = qs.select("query", _words(F.lower("query")).alias("_w")).withColumn("_t", F.array_join("_w", " "))
+    shared_dir(qs.sparkSession)
+    q = qs.select("query", _words(F.lower("query")).alias("_w")).withColumn("_t", F.array_join("_w", " ")).checkpoint()
     p = providers.select(
         "ukprn", "provider_name", _words(F.regexp_replace(F.lower("provider_name"), r"^the ", "")).alias("_pw")
     ).withColumn("_p", F.array_join("_pw", " ")).where(F.size("_pw") > 0)
@@ -334,8 +336,10 @@ def _score(matched: Column, n: Column):
 
 
 def _question_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanded keywords of every question, checkpointed (several join branches read it)."""
+    shared_dir(spark)
     _, kw, _ = tokens_of(F.col("query"))
-    return questions(spark, data_dir).select("query", expand_synonyms(kw).alias("k"))
+    return questions(spark, data_dir).select("query", expand_synonyms(kw).alias("k")).checkpoint()
 
 
 def rank_titles(spark: SparkSession, data_dir: str, qk: DataFrame, k: int) -> DataFrame:
@@ -348,7 +352,10 @@ def rank_titles(spark: SparkSession, data_dir: str, qk: DataFrame, k: int) -> Da
     the matched ones.  Returns ``query, rank, title, score, match_percentage, years``.
     """
     cat = ingest.catalogue(spark, data_dir).select("file_name", "title", "academic_year", "keywords_title", "keywords_columns")
-    fkw = cat.select("title", "file_name", F.explode(F.array_distinct(F.concat("keywords_title", "keywords_columns"))).alias("fk"))
+    # Files of one title mostly share one keyword set; scoring each distinct
+    # (title, keyword set) once gives the same best-file score per title.
+    sigs = cat.select("title", F.array_sort(F.array_distinct(F.concat("keywords_title", "keywords_columns"))).alias("kws")).distinct()
+    fkw = sigs.select("title", "kws", F.explode("kws").alias("fk"))
     n = qk.select("query", F.size("k").alias("n"))
     words = qk.select("query", F.explode("k").alias("qk"))
     qv = words.select("qk").distinct()
@@ -356,7 +363,7 @@ def rank_titles(spark: SparkSession, data_dir: str, qk: DataFrame, k: int) -> Da
     match = contains_pairs(qv, "qk", fv, "fk").select("qk", "fk").unionByName(
         contains_pairs(fv, "fk", qv, "qk").select("qk", "fk")
     ).distinct()
-    hits = words.join(match, "qk").join(fkw, "fk").groupBy("query", "title", "file_name").agg(
+    hits = words.join(match, "qk").join(fkw, "fk").groupBy("query", "title", "kws").agg(
         F.count_distinct("qk").alias("matched")
     )
     best = hits.join(n, "query").groupBy("query", "title").agg(F.max("matched").alias("matched"), F.first("n").alias("n"))
