@@ -254,3 +254,27 @@ SELECT cache_key, cached_at, us > 30 * 86400000000 AS expired,
        CAST(floor(us / 86400000000.0) AS BIGINT) AS age_days
 FROM d
 """
+
+
+# Cache entries of the same request for each feedback, as plain SQL.
+FEEDBACK_CACHE_JOIN_SQL = """
+WITH fb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feedback_id) AS rn FROM feedback_log) WHERE rn = 1),
+k AS (SELECT feedback_id,
+             md5(query || '|' || CAST(max_matches AS VARCHAR) || '|' || CAST(preview_rows AS VARCHAR) || '|'
+                 || coalesce(mission_group, 'None')) AS cache_key
+      FROM fb),
+c AS (SELECT cache_key, count(*) AS n FROM cache_entries GROUP BY cache_key)
+SELECT k.feedback_id, k.cache_key, CAST(coalesce(c.n, 0) AS BIGINT) AS n_entries, coalesce(c.n, 0) > 0 AS cached
+FROM k LEFT JOIN c ON k.cache_key = c.cache_key
+"""
+
+# Summary of the result cache, as plain SQL.
+CACHE_STATS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM cache_entries)
+SELECT count(*) AS n_entries, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+       (SELECT cache_key FROM c ORDER BY cached_at, cache_key LIMIT 1) AS oldest_key, min(cached_at) AS oldest_at,
+       (SELECT cache_key FROM c ORDER BY cached_at DESC, cache_key LIMIT 1) AS newest_key, max(cached_at) AS newest_at,
+       (SELECT cache_key FROM c ORDER BY access_count DESC, cache_key LIMIT 1) AS most_accessed_key,
+       max(access_count) AS most_accessed_count
+FROM c
+"""

@@ -68,3 +68,20 @@ def test_coerce_and_fill_sql(spark, sample):
     _compare_with_sql(
         spark, sample, records.coerce_and_fill(spark, sample), records.COERCE_AND_FILL_SQL, ["metric_records"], ["record_id"]
     )
+
+
+def test_feedback_cache_join_sql(spark, sample):
+    _compare_with_sql(
+        spark, sample, logs.feedback_cache_join(spark, sample), logs.FEEDBACK_CACHE_JOIN_SQL,
+        ["feedback_log", "cache_entries"], ["feedback_id"],
+    )
+
+
+def test_cache_stats_sql(spark, sample):
+    _compare_with_sql(spark, sample, logs.cache_stats(spark, sample), logs.CACHE_STATS_SQL, ["cache_entries"], ["n_entries"])
+
+
+def test_metric_repair_sql(spark, sample):
+    _compare_with_sql(
+        spark, sample, records.metric_repair(spark, sample), records.METRIC_REPAIR_SQL, ["metric_records"], ["record_id"]
+    )
