@@ -449,8 +449,9 @@ def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:
     dots = qw.join(dw.withColumnRenamed("w", "dwt"), "t").groupBy("query", "file_name").agg(
         F.sum(F.col("w") * F.col("dwt")).alias("dot")
     )
+    # Rounded so that equal documents tie exactly whatever order the sums ran in.
     cos = dots.join(qnorm, "query").join(F.broadcast(dnorm), "file_name").select(
-        "query", "file_name", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("cosine")
+        "query", "file_name", F.round(F.col("dot") / (F.col("qn") * F.col("dn")), 12).alias("cosine")
     ).where(F.col("cosine") > 0)
     w = Window.partitionBy("query").orderBy(F.col("cosine").desc(), "file_name")
     return cos.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= TOP_K).select(

@@ -51,3 +51,39 @@ def test_filename_search_matches_python(spark, data_root):
             want[(q, i)] = (name, s, p)
     got = {(r.query, r.rank): (r.file_name, r.score, r.match_percentage) for r in questions.filename_search(spark, d).collect()}
     assert got == want
+
+
+def test_tfidf_search_matches_python(spark, data_root):
+    import re
+    from collections import Counter
+
+    d = f"{data_root}/sf0.001"
+    cat = ingest.catalogue(spark, d).collect()
+
+    def terms(text):
+        return re.findall(r"[a-z0-9]+", (text or "").lower())
+
+    docs = {c.file_name: Counter(terms(c.title) + [t for col in c.columns for t in terms(col)]) for c in cat}
+    n = len(docs)
+    df = Counter(t for tf in docs.values() for t in tf)
+    idf = {t: math.log(n / k) for t, k in df.items()}
+    dvec = {f: {t: c * idf[t] for t, c in tf.items() if c * idf[t] > 0} for f, tf in docs.items()}
+    dnorm = {f: math.sqrt(sum(w * w for w in v.values())) for f, v in dvec.items()}
+    queries = {r.query for r in questions.questions(spark, d).collect()}
+    want = {}
+    for q in queries:
+        qtf = Counter(t for t in terms(q) if t in idf)
+        qv = {t: c * idf[t] for t, c in qtf.items() if c * idf[t] > 0}
+        qn = math.sqrt(sum(w * w for w in qv.values()))
+        scored = []
+        for f, v in dvec.items():
+            dot = sum(w * v.get(t, 0.0) for t, w in qv.items())
+            if dot > 0 and qn > 0 and dnorm[f] > 0:
+                scored.append((-round(dot / (qn * dnorm[f]), 12), f))
+        for i, (negc, f) in enumerate(sorted(scored)[:5], 1):
+            want[(q, i)] = (f, -negc)
+    got = {(r.query, r.rank): (r.file_name, r.cosine) for r in questions.tfidf_search(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for key, (f, c) in want.items():
+        assert got[key][0] == f
+        assert abs(got[key][1] - c) < 1e-9
