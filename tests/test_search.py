@@ -87,3 +87,40 @@ def test_tfidf_search_matches_python(spark, data_root):
     for key, (f, c) in want.items():
         assert got[key][0] == f
         assert abs(got[key][1] - c) < 1e-9
+
+
+def _norm(text):
+    import re
+
+    t = re.sub(r"\s+", " ", text.lower()).strip()
+    return t[4:] if t.startswith("the ") else t
+
+
+def _bounded(hay, needle):
+    start = hay.find(needle)
+    while start >= 0:
+        end = start + len(needle)
+        left_ok = start == 0 or not hay[start - 1].isalpha()
+        right_ok = end == len(hay) or not hay[end].isalpha()
+        if left_ok and right_ok:
+            return True
+        start = hay.find(needle, start + 1)
+    return False
+
+
+def test_institution_mentions_match_python(spark, data_root):
+    import pandas as pd
+
+    d = f"{data_root}/sf0.001"
+    providers = pd.read_parquet(f"{d}/providers.parquet")
+    queries = {r.query for r in questions.questions(spark, d).collect()}
+    names = [(n, _norm(n)) for n in providers["provider_name"]]
+    cities = [(c, _norm(c)) for c in providers["city"].dropna().unique()]
+    want = {}
+    for q in queries:
+        nq = _norm(q)
+        insts = sorted({n for n, nn in names if nn and _bounded(nq, nn)})
+        cits = sorted({c for c, nc in cities if nc and _bounded(nq, nc)})
+        want[q] = (insts, cits)
+    got = {r.query: (r.institutions, r.cities) for r in questions.institution_mentions(spark, d).collect()}
+    assert got == want
