@@ -106,3 +106,52 @@ def test_typo_matches_equal_brute_force(spark):
             if best is not None and best[0] <= 2:
                 want[(text, uk)] = best
     assert got == want
+
+
+def _years_python(q, ref=2025):
+    import re
+
+    from statgrid.plans.questions import END_PATTERN, PAST_PATTERN, RANGE_PATTERN, START_PATTERN
+
+    def py(p):
+        return re.compile(p.replace("(?U)", "").replace("(?iU)", "(?i)"))
+
+    def lab(y):
+        return f"{y}/{(y + 1) % 100:02d}"
+
+    low = q.lower()
+    base = re.findall(r"20\d{2}/\d{2}", q)
+    m = py(START_PATTERN).search(low)
+    sy = int(m.group(1)) if m else None
+    m = py(END_PATTERN).search(low)
+    ey = int(m.group(1)) if m else None
+    base += [lab(sy)] if sy is not None else []
+    base += [f"{ey - 1}/{ey % 100:02d}"] if ey is not None else []
+    r = py(RANGE_PATTERN).search(q)
+    ra, rb = (int(r.group(1)), int(r.group(2))) if r else (None, None)
+    if r:
+        base = [lab(y) for y in range(ra, rb + 1)]
+    p = py(PAST_PATTERN).search(q)
+    pn = int(p.group(1)) if p else None
+    if p:
+        base = [lab(y) for y in range(ref - pn, ref + 1)]
+    used = {x for x in (sy, ey, ra, rb) if x is not None}
+    unused = [int(y) for y in re.findall(r"\b(20\d{2})\b", q) if int(y) not in used]
+    new = [y for y in unused if lab(y) not in base]
+    years = list(dict.fromkeys(base + [lab(y) for y in unused]))
+    if p:
+        start, end = ref - pn, ref
+    elif r:
+        start, end = ra, rb
+    else:
+        start = sy if sy is not None else (new[0] if new else None)
+        end = ey
+    return years, start, end
+
+
+def test_year_extraction_matches_python_re(spark, data_root):
+    from statgrid.plans.questions import year_extraction
+
+    got = {r.query: (r.years, r.start_year, r.end_year) for r in year_extraction(spark, f"{data_root}/sf0.001").collect()}
+    want = {q: _years_python(q) for q in got}
+    assert got == want
