@@ -85,12 +85,12 @@ def keyword_terms(text: Column, drop_digits: bool, stop_words=CATALOGUE_STOP_WOR
 
 def normalise_name(name: Column) -> Column:
     """Lower-case, trim and remove one leading ``the`` followed by white space."""
-    return F.regexp_replace(F.trim(F.lower(name)), r"^the\s+", "")
+    return F.regexp_replace(F.trim(F.lower(name)), r"(?U)^the\s+", "")
 
 
 def strip_common_words(name: Column) -> Column:
     """Lower-cased name without the common name words, single-spaced."""
-    words = F.split(F.lower(name), r"\s+")
+    words = F.split(F.lower(name), r"(?U)\s+")
     kept = F.filter(words, lambda w: (w != "") & ~F.array_contains(lit_array(COMMON_NAME_WORDS), w))
     return F.array_join(kept, " ")
 

@@ -45,7 +45,7 @@ def questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_of(query: Column):
     """(file_pattern, keywords, removed) of a question."""
     low = F.lower(query)
-    pat = r"file:\s*([^\s,]*)"
+    pat = r"(?U)file:\s*([^\s,]*)"
     whole = F.regexp_extract(low, pat, 0)
     has = F.instr(low, "file:") > 0
     pos = F.instr(low, whole)

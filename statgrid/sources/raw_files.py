@@ -136,7 +136,7 @@ def parse_sql(lines: str = "lines") -> str:
     rows0 = (
         "transform(filter(transform(filter("
         "CASE WHEN _B.hl IS NULL THEN array() ELSE slice(_L, _B.hl + 1, greatest(_B.n - _B.hl, 0)) END,"
-        " l -> NOT l RLIKE '^\\\\s*$'),"
+        " l -> NOT l RLIKE '(?U)^\\\\s*$'),"
         f" l -> transform(split(l, '{split}', -1), c -> nullif(btrim(c, '\" '), ''))),"
         " r -> size(r) <= size(_H)),"
         " r -> concat(r, array_repeat(CAST(NULL AS STRING), size(_H) - size(r))))"

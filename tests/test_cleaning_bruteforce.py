@@ -44,7 +44,7 @@ def clean(body):
     header = [c.strip('" ') for c in SPLIT.split(lines[hl - 1])]
     rows = []
     for line in lines[hl:n]:
-        if re.fullmatch(r"[ \t\n\x0b\f\r]*", line):
+        if not line.strip():
             continue
         cells = [c.strip('" ') or None for c in SPLIT.split(line)]
         if len(cells) > len(header):

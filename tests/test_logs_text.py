@@ -155,3 +155,30 @@ def test_year_extraction_matches_python_re(spark, data_root):
     got = {r.query: (r.years, r.start_year, r.end_year) for r in year_extraction(spark, f"{data_root}/sf0.001").collect()}
     want = {q: _years_python(q) for q in got}
     assert got == want
+
+
+def test_tokens_and_synonyms_match_python(spark, data_root):
+    import re
+
+    from statgrid.functions.text import QUERY_STOP_WORDS, SYNONYM_GROUPS
+    from statgrid.plans.questions import query_tokens, synonym_expansion
+
+    d = f"{data_root}/sf0.001"
+    stops = set(QUERY_STOP_WORDS)
+    want = {}
+    for r in query_tokens(spark, d).select("query").collect():
+        low = r.query.lower()
+        m = re.search(r"file:\s*([^\s,]*)", low)
+        rest = low[: m.start()] + low[m.end():] if m else low
+        toks = re.findall(r"\w+(?:-\w+)*", rest)
+        is_kw = [t not in stops and not t.isdigit() and len(t) > 2 for t in toks]
+        kw = list(dict.fromkeys(t for t, k in zip(toks, is_kw) if k))
+        rm = list(dict.fromkeys(t for t, k in zip(toks, is_kw) if not k))
+        added = [w for g in SYNONYM_GROUPS if set(g) & set(kw) for w in g]
+        expanded = list(dict.fromkeys(kw + added))
+        want[r.query] = (m.group(1) if m else None, kw, rm, expanded)
+    tokens = {r.query: (r.file_pattern, r.keywords, r.removed) for r in query_tokens(spark, d).collect()}
+    syn = {r.query: r.expanded for r in synonym_expansion(spark, d).collect()}
+    got = {q: (*tokens[q], syn[q]) for q in tokens}
+    diff = {q: (got[q], want[q]) for q in got if got[q] != want[q]}
+    assert not diff, list(diff.items())[:3]
