@@ -124,3 +124,20 @@ def test_institution_mentions_match_python(spark, data_root):
         want[q] = (insts, cits)
     got = {r.query: (r.institutions, r.cities) for r in questions.institution_mentions(spark, d).collect()}
     assert got == want
+
+
+def test_catalogue_keywords_match_python(spark, data_root):
+    import re
+
+    from statgrid.functions.text import CATALOGUE_STOP_WORDS
+
+    stops = set(CATALOGUE_STOP_WORDS)
+
+    def words(text, drop_digits):
+        cleaned = re.sub(r"[^\w\s-]", " ", text.lower())
+        found = re.findall(r"\b\w+(?:-\w+)*\b", cleaned)
+        return [w for w in found if w not in stops and len(w) > 2 and not (drop_digits and w.isdigit())]
+
+    for c in ingest.catalogue(spark, f"{data_root}/sf0.001").collect():
+        assert c.keywords_title == list(dict.fromkeys(words(c.title, True)))
+        assert c.keywords_columns == list(dict.fromkeys(w for col in c.columns for w in words(col, False)))
