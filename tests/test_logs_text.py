@@ -182,3 +182,55 @@ def test_tokens_and_synonyms_match_python(spark, data_root):
     got = {q: (*tokens[q], syn[q]) for q in tokens}
     diff = {q: (got[q], want[q]) for q in got if got[q] != want[q]}
     assert not diff, list(diff.items())[:3]
+
+
+def _rescue_python(v):
+    import json
+    import re
+
+    m = re.search(r"```(?:json)?(.*?)```", v, re.S)
+    if m:
+        c = m.group(1).strip()
+    else:
+        i, j = v.find("{"), v.rfind("}")
+        c = v[i:j + 1] if i >= 0 and j > i else None
+    if c is None:
+        return (False, False, None)
+
+    def parse(x):
+        try:
+            o = json.loads(x)
+        except ValueError:
+            return None
+        return o if isinstance(o, dict) else None
+
+    o = parse(c)
+    first_failed = o is None
+    if o is None:
+        x = re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f]", "", c)
+        if '"' not in x:
+            x = x.replace("'", '"')
+        o = parse(re.sub(r",(\s*[}\]])", r"\1", x))
+    ok = o is not None
+    ct = o.get("chart_type") if ok and isinstance(o.get("chart_type"), str) else None
+    return (ok, ok and first_failed, ct)
+
+
+def test_json_rescue_matches_python(spark):
+    from statgrid.plans.records import rescue_json
+
+    # Made-up chart replies with the usual defects, for the test.
+    replies = [
+        'Here:\n```json\n{"chart_type": "bar",}\n```\n',
+        "{'chart_type': 'pie'}",
+        "no json at all",
+        '{"chart_type": 3}',
+        'text {"a": 1} more',
+        '{"chart_type": "line"\x01}',
+        "```\n[1, 2]\n```",
+        '```{"chart_type": "map", "data": [1, 2,]}```',
+    ]
+    df = spark.createDataFrame(list(enumerate(replies)), "feedback_id long, visualization string")
+    got = {r.feedback_id: (r.ok, r.repaired, r.chart_type) for r in rescue_json(df).collect()}
+    want = {i: _rescue_python(v) for i, v in enumerate(replies)}
+    assert got == want
