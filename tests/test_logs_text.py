@@ -234,3 +234,39 @@ def test_json_rescue_matches_python(spark):
     got = {r.feedback_id: (r.ok, r.repaired, r.chart_type) for r in rescue_json(df).collect()}
     want = {i: _rescue_python(v) for i, v in enumerate(replies)}
     assert got == want
+
+
+def _check_python(v):
+    import json
+
+    fields = ["query", "institutions", "years", "data_request"]
+    try:
+        o = json.loads(v)
+    except ValueError:
+        o = None
+    if not isinstance(o, dict):
+        return (False, fields, None, None)
+    years = o.get("years")
+    dr = o.get("data_request")
+    finance = isinstance(dr, list) and any(isinstance(e, str) and "finance" in e for e in dr)
+    return (True, [f for f in fields if f not in o], len(years) if isinstance(years, list) else None,
+            "finance" if finance else "general")
+
+
+def test_result_check_matches_python(spark):
+    from statgrid.plans.records import check_results
+
+    # Made-up stored results, for the test.
+    results = [
+        '{"query": "q", "institutions": [], "years": ["2019/20"], "data_request": ["finance data"]}',
+        '{"query": "q", "years": "2019"}',
+        "not json",
+        "[1, 2]",
+        '{"query": null, "institutions": null, "years": null, "data_request": [1, "x"]}',
+        '{"a": 1,}',
+        ' {"query": "q", "institutions": ["A"], "years": [], "data_request": "finance"} ',
+    ]
+    df = spark.createDataFrame(list(enumerate(results)), "feedback_id long, result string")
+    got = {r.feedback_id: (r.valid_json, r.missing, r.n_years, r.data_type) for r in check_results(df).collect()}
+    want = {i: _check_python(v) for i, v in enumerate(results)}
+    assert got == want
