@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,25 +29,29 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+def chosen_shared_dir(configured: str | None, master: str) -> str:
+    """The configured folder; a fresh temporary one only where all work runs in one process.
 
-    Jobs write their tables and streaming checkpoints below it.  When the
-    setting is absent (a local session, a test) a fresh folder is made and
-    set, so that later calls in the same session agree.
+    On a cluster a temporary folder would be a different one on every machine,
+    so a missing setting is an error there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="statgrid-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return tempfile.mkdtemp(prefix="statgrid-")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder below which jobs write their tables and streaming checkpoints."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    path = chosen_shared_dir(configured, context.master)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return path
 
 
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
-    import uuid
-
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
