@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from statgrid.llm.tasks import slices
@@ -156,37 +155,52 @@ def _has_letter(text: str | None) -> bool:
     return any(c.isalpha() for c in text or "")
 
 
-def identified(docs: DataFrame, net: Network | None) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` to every row of ``docs``.
+def labels(texts: pa.Array, net: Network | None) -> tuple[np.ndarray, np.ndarray]:
+    """The language of each text and its score.
 
     The windows of a text vote with their probabilities; the score is the
     winner's mean.  A null text and one without a letter are ``und`` with score
-    0, as is every text without a network.  Columns of ``docs`` that have these
-    names are replaced.
+    0, as is every text without a network.
     """
-    docs = docs.drop("lang_pred", "lang_score")
+    n = len(texts)
+    data, bounds = text_bytes(texts)
+    winner, score = np.full(n, "und", dtype=object), np.zeros(n)
+    if net is None or not len(data):
+        return winner, score
+    letters = np.concatenate([[0], np.cumsum((data | 32) - 97 < 26)])
+    with_letter = letters[bounds[1:]] > letters[bounds[:-1]]
+    for k in np.flatnonzero(~with_letter & (np.diff(bounds) > 0)).tolist():
+        with_letter[k] = _has_letter(texts[k].as_py())
+    text, matrix = windows(data, bounds)
+    votes = np.zeros((n, len(net.languages)))
+    np.add.at(votes, text, predict(net, matrix))
+    votes /= np.maximum(1, np.bincount(text, minlength=n))[:, None]
+    best = votes.argmax(axis=1)
+    winner[with_letter] = np.array(net.languages, dtype=object)[best[with_letter]]
+    score[with_letter] = np.clip(votes[np.arange(n), best], 0, 1)[with_letter]
+    return winner, score
+
+
+def identified(docs: DataFrame, net: Network | None) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``lang_score`` of every row of ``docs``."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            data, bounds = text_bytes(batch.column("text"))
-            winner = np.full(batch.num_rows, "und", dtype=object)
-            score = np.zeros(batch.num_rows)
-            if net is not None and len(data):
-                letters = np.concatenate([[0], np.cumsum((data | 32) - 97 < 26)])
-                with_letter = letters[bounds[1:]] > letters[bounds[:-1]]
-                for k in np.flatnonzero(~with_letter & (np.diff(bounds) > 0)).tolist():
-                    with_letter[k] = _has_letter(batch.column("text")[k].as_py())
-                text, matrix = windows(data, bounds)
-                votes = np.zeros((batch.num_rows, len(net.languages)))
-                np.add.at(votes, text, predict(net, matrix))
-                votes /= np.maximum(1, np.bincount(text, minlength=batch.num_rows))[:, None]
-                best = votes.argmax(axis=1)
-                winner[with_letter] = np.array(net.languages, dtype=object)[best[with_letter]]
-                score[with_letter] = np.clip(votes[np.arange(len(best)), best], 0, 1)[with_letter]
-            yield pa.record_batch([*batch.columns, pa.array(winner, pa.string()), pa.array(score)], [*batch.schema.names, "lang_pred", "lang_score"])
-
-    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
-    return docs.mapInArrow(label, schema)
+            winner, score = labels(batch.column("text"), net)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(winner, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "lang_score"])
+
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    return texts.mapInArrow(label, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, lang_pred string, lang_score double")
+
+
+def in_some_language(docs: DataFrame, net: Network | None) -> DataFrame:
+    """The whole rows of ``docs`` whose text is in a language that the network knows, in one pass without a shuffle."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(labels(batch.column("text"), net)[0] != "und"))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out(doc_id: Column, parts: int) -> Column:
@@ -198,5 +212,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     net = fitted(docs.where(~held_out(F.col("doc_id"), 5)))
-    found = identified(docs.select("doc_id", "text"), net)
+    found = identified(docs, net)
     return found.select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
