@@ -109,3 +109,17 @@ def literal_pattern(text: Column, flags: str = "") -> Column:
 def literal_replacement(text: Column) -> Column:
     """``text`` escaped for use as a regex replacement (``\\`` and ``$`` literal)."""
     return F.regexp_replace(text, r"([\\$])", r"\\$1")
+
+
+def strip_space(text: Column) -> Column:
+    """Text without leading and trailing white space of any kind (newlines included)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def json_object(text: Column) -> Column:
+    """The text parsed as a JSON object (variant), or null when it is not one."""
+    v = F.try_parse_json(text)
+    t = strip_space(text)
+    return F.when(
+        v.isNotNull() & t.startswith("{") & t.endswith("}") & F.schema_of_variant(v).startswith("OBJECT"), v
+    )

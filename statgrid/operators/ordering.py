@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from statgrid.session import shared_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -19,15 +21,17 @@ def global_index(df: DataFrame, order: Sequence[Column | str], out: str = "id",
     within partitions; each row's position inside its partition comes from
     ``monotonically_increasing_id`` (partition index in the high bits), and
     partition offsets are a running sum over the tiny per-partition count
-    table, broadcast back.  ``order`` must be a unique key for the result to
-    be deterministic.
+    table, broadcast back.  Range boundaries are sampled anew each time a plan
+    runs, so the partitioned rows are checkpointed before they are numbered and
+    counted; pass narrow rows.  ``order`` must be a unique key.
     """
+    shared_dir(df.sparkSession)
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_pid", F.shiftright("_mid", 33)
-    ).withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+    ).withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statgrid.functions.text import keyword_terms
+from statgrid.functions.text import json_object, keyword_terms
 from statgrid.session import fresh_subdir
 from statgrid.sources import raw_files as rf
 from statgrid.sources.tables import read_table
@@ -201,10 +201,10 @@ def metadata_line_read(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = meta.select(
         "file_name",
         payload.alias("payload"),
-        F.from_json(payload, "map<string,string>", {"mode": "PERMISSIVE"}).alias("m"),
+        json_object(payload).isNotNull().alias("ok"),
         F.from_json(payload, METADATA_SCHEMA, {"mode": "PERMISSIVE"}).alias("j"),
     )
-    ok = F.col("m").isNotNull() & F.trim(F.col("payload")).startswith("{")
+    ok = F.col("ok")
     rescued = F.regexp_extract("payload", r'"academic_year":\s*"([^"]*)"', 1)
     return parsed.select(
         "file_name",

@@ -40,7 +40,7 @@ def timing_entries(events: DataFrame) -> DataFrame:
     """Timing entries of ``events``: durations per (question, mission group, match count), numbered.
 
     The entry id is the rank of the entry's first event by (ts, event_id),
-    computed with the distributed global index.  An entry's durations are one
+    computed with the distributed global index over those narrow keys.  An entry's durations are one
     output value, so they are gathered per entry as the layout requires.
     """
     e = events.select(
@@ -60,7 +60,8 @@ def timing_entries(events: DataFrame) -> DataFrame:
             "_d", lambda s: F.round(s["duration_ms"].cast("decimal(20,0)") / F.lit(1000).cast("decimal(20,0)"), 2).cast("double")
         ).alias("durations_sec"),
     )
-    return global_index(g, ["_first"], "id").select(
+    firsts = e.groupBy("query_text", "mission_group", "match_count").agg(F.min(F.struct("ts", "event_id")).alias("_first"))
+    return g.join(global_index(firsts.select("_first"), ["_first"], "id"), "_first").select(
         "id", "query_text", "mission_group", "match_count", "durations_ms", "durations_sec"
     )
 

@@ -11,6 +11,7 @@ latest version of every key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -55,11 +56,20 @@ def _versioned_sink(out: str):
     return write
 
 
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """What earlier batches wrote to ``path``; None only where there is no such path yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _latest(spark: SparkSession, out: str, keys) -> DataFrame:
     """Latest version of every key among the batch folders of a versioned sink."""
-    try:
-        v = spark.read.parquet(out)
-    except Exception:
+    v = _written(spark, out)
+    if v is None:
         return None
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return v.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
@@ -118,10 +128,8 @@ def stream_cache_counters(spark: SparkSession, data_dir: str, out_dir: str | Non
     ev = table_stream(spark, data_dir, "query_log").dropDuplicates(["event_id"])
 
     def earlier(name: str, batch_id: int):
-        try:
-            return spark.read.parquet(f"{out}/{name}").where(F.col("batch_id") < batch_id).drop("batch_id")
-        except Exception:
-            return None
+        rows = _written(spark, f"{out}/{name}")
+        return None if rows is None else rows.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch.select(request_key().alias("key"), "ts", "session_id")

@@ -1,14 +1,30 @@
-"""The distributed global index equals a plain sort position."""
+"""Positions and ranks over enough rows for range boundaries to be sampled."""
 
-import random
+import pandas as pd
+from pyspark.sql import functions as F
 
 from statgrid.operators.ordering import global_index
+from statgrid.operators.stats import average_rank, pearson_r
 
 
 def test_global_index_matches_sort(spark):
-    random.seed(7)
-    keys = random.sample(range(100000), 500)
-    df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string").repartition(5)
-    got = {r.k: r.id for r in global_index(df, ["k"], "id", partitions=4).collect()}
-    want = {k: i + 1 for i, k in enumerate(sorted(keys))}
-    assert got == want
+    df = spark.range(40_000).select(F.xxhash64("id").alias("k")).repartition(7)
+    got = global_index(df, ["k"], "id", partitions=8).toPandas().sort_values("k")
+    assert got["id"].tolist() == list(range(1, 40_001))
+
+
+def test_average_rank_matches_pandas(spark):
+    df = spark.range(40_000).select((F.col("id") % 2).alias("g"), F.pmod(F.xxhash64("id"), F.lit(9_000)).alias("v"))
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = average_rank(df, ["g"], "v", "r", partitions=8).toPandas()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert (got["r"] == got.groupby("g")["v"].rank()).all()
+
+
+def test_constant_side_has_no_correlation(spark):
+    df = spark.createDataFrame(pd.DataFrame({"x": [0.1] * 392, "y": [float(k) for k in range(392)]})).repartition(4)
+    assert df.agg(pearson_r("x", "y").alias("r")).first().r is None
+    assert df.agg(pearson_r("y", "y").alias("r")).first().r == 1.0
