@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from statgrid.functions.text import json_object, keyword_terms
+from statgrid.functions.text import keyword_terms
 from statgrid.session import fresh_subdir
 from statgrid.sources import raw_files as rf
 from statgrid.sources.tables import read_table
@@ -114,14 +115,18 @@ def ingest_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
     that written copy, which also cuts the lineage.
     """
     out = out_dir or fresh_subdir(spark, "ingest")
-    parsed = parse_raw(spark, data_dir)
-    parsed.write.mode("overwrite").parquet(f"{out}/parsed")
+    return write_ingest(read_table(spark, data_dir, "raw_files"), out)
+
+
+def write_ingest(raw: DataFrame, out: str) -> DataFrame:
+    """Write ``cells``, ``catalogue`` and ``status`` of the current uploads among ``raw`` below ``out``."""
+    spark = raw.sparkSession
+    rf.parse_files(rf.latest_uploads(raw)).drop("lines", "body").write.mode("overwrite").parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")
     rf.cells_from_parsed(parsed, extra=("academic_year",)).write.mode("overwrite").partitionBy(
         "academic_year"
     ).parquet(f"{out}/cells")
-    cat = catalogue_of(parsed)
-    cat.write.mode("overwrite").parquet(f"{out}/catalogue")
+    catalogue_of(parsed).write.mode("overwrite").parquet(f"{out}/catalogue")
     status_of(parsed).write.mode("overwrite").parquet(f"{out}/status")
     return spark.read.parquet(f"{out}/catalogue")
 
@@ -183,38 +188,12 @@ def file_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-METADATA_SCHEMA = "title STRING, academic_year STRING, original_filename STRING"
-
-
 def metadata_line_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ``#METADATA:{json}`` first line of already-cleaned files.
-
-    Only an exact ``#METADATA:`` prefix counts.  When the JSON does not parse,
-    the academic year is rescued with a pattern over the raw text.
-    """
+    """Read the ``#METADATA:{json}`` first line of already-cleaned files (only this exact prefix counts)."""
     files = rf.latest_uploads(read_table(spark, data_dir, "raw_files"))
     first = F.element_at(rf.body_lines(F.col("body")), 1)
-    meta = files.select("file_name", first.alias("line")).where(
-        F.col("line").startswith(rf.METADATA_PREFIX)
-    )
-    payload = F.substring(F.col("line"), len(rf.METADATA_PREFIX) + 1, 1 << 30)
-    parsed = meta.select(
-        "file_name",
-        payload.alias("payload"),
-        json_object(payload).isNotNull().alias("ok"),
-        F.from_json(payload, METADATA_SCHEMA, {"mode": "PERMISSIVE"}).alias("j"),
-    )
-    ok = F.col("ok")
-    rescued = F.regexp_extract("payload", r'"academic_year":\s*"([^"]*)"', 1)
-    return parsed.select(
-        "file_name",
-        ok.alias("parsed"),
-        F.when(ok, F.col("j.title")).alias("title"),
-        F.when(ok, F.col("j.academic_year")).otherwise(
-            F.when(F.col("payload").rlike(r'"academic_year":\s*"[^"]*"'), rescued)
-        ).alias("academic_year"),
-        F.when(ok, F.col("j.original_filename")).alias("original_filename"),
-    )
+    meta = files.select("file_name", rf.embedded_metadata(first).alias("m")).where("m IS NOT NULL")
+    return meta.select("file_name", "m.parsed", "m.title", "m.academic_year", "m.original_filename")
 
 
 MAX_LINES_PER_FILE = 1000
@@ -222,7 +201,10 @@ MAX_FILES_PER_UPLOAD = 50
 
 
 def upload_guard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the upload limits to every upload and write the rejections to an error table.
+    """Apply the upload limits to every upload: ingest what is accepted, list what is rejected.
+
+    Below ``out_dir``, ``checked`` holds every upload's status, ``rejected`` the
+    rejections, and ``ingested`` the cells, catalogue and status of the rest.
 
     ``line_count`` is the number of LF characters in the body; ``n_files`` the
     number of files sharing the ``upload_id``.  Uploads of more than 50 files
@@ -257,9 +239,94 @@ def upload_guard(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     checked.write.mode("overwrite").parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
     checked.where(F.col("status") != "accepted").write.mode("overwrite").parquet(f"{out}/rejected")
+    write_ingest(accepted_uploads(raw, checked), f"{out}/ingested")
     return checked
 
 
 def accepted_uploads(raw: DataFrame, checked: DataFrame) -> DataFrame:
     """Rows of ``raw_files`` that passed the upload guard, ready for ingest."""
     return raw.join(checked.where(F.col("status") == "accepted").select("file_id"), "file_id", "left_semi")
+
+
+# ---------------------------------------------------------------- titles of untitled files
+
+UNKNOWN_TITLE = "Unknown title"
+
+
+def borrowed_titles(cat: DataFrame) -> DataFrame:
+    """A title for every catalogue entry without one: that of its sister files, else one from its name.
+
+    Sisters share the file name up to a copy number such as ``(27)``; the title
+    that most of them carry wins, the smallest of equally frequent ones.
+    """
+    bare = F.regexp_replace("file_name", r"\.csv\z", "")
+    files = cat.select(
+        "file_name", "title", F.regexp_replace(bare, r" \([0-9]+\)\z", "").alias("stem"),
+        F.substring_index(bare, " 20", 1).alias("name_title"),
+    )
+    uses = files.where(F.col("title") != UNKNOWN_TITLE).groupBy("stem", "title").agg(F.count(F.lit(1)).alias("n"))
+    sisters = uses.groupBy("stem").agg(F.min(F.struct(-F.col("n"), "title"))["title"].alias("sister_title"))
+    found = files.where(F.col("title") == UNKNOWN_TITLE).join(sisters, "stem", "left")
+    return found.select("file_name", "stem", "name_title", "sister_title", F.coalesce("sister_title", "name_title").alias("title"))
+
+
+def untitled_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give untitled catalogue entries a title and write the whole catalogue with these filled in."""
+    out = out_dir or fresh_subdir(spark, "titled")
+    cat = catalogue(spark, data_dir)
+    borrowed_titles(cat).write.mode("overwrite").parquet(f"{out}/borrowed")
+    found = spark.read.parquet(f"{out}/borrowed")
+    full = cat.join(found.select("file_name", F.col("title").alias("_t")), "file_name", "left")
+    full = full.withColumn("title", F.coalesce("_t", "title"))
+    full.withColumn("keywords_title", keyword_terms(F.col("title"), drop_digits=True)).select(cat.columns).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/catalogue")
+    return found
+
+
+# ---------------------------------------------------------------- corrections by later uploads
+
+def corrections_of(raw: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cells that each upload of a file name added, removed or changed against the upload before it.
+
+    ``raw``: ``file_id, file_name, uploaded_at``; ``cells``: the cells of all
+    uploads with their ``file_id``.  Every cell is sent to its own upload as
+    the new side and to the following one as the old side, so a single grouping
+    compares them; null providers are a group like any other.
+    """
+    turn = Window.partitionBy("file_name").orderBy("uploaded_at", "file_id")
+    order = raw.select("file_id", F.lag("file_id").over(turn).alias("before"), F.lead("file_id").over(turn).alias("after"))
+    rows = Window.partitionBy("file_id", "provider").orderBy("row_no")
+    sides = F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("file_id")).alias("upload"), F.lit(True).alias("new")),
+        F.struct(F.col("after").alias("upload"), F.lit(False).alias("new")),
+    )
+    sent = (
+        cells.withColumn("occurrence", F.dense_rank().over(rows))
+        .join(order.where("before IS NOT NULL OR after IS NOT NULL"), "file_id")
+        .withColumn("side", F.explode(sides))
+        .where("side.upload IS NOT NULL")
+    )
+    value = F.struct("value_str", "value_num")
+    both = sent.groupBy(F.col("side.upload").alias("file_id"), "file_name", "provider", "occurrence", "column_name").agg(
+        F.max(F.when(F.col("side.new"), value)).alias("n"), F.max(F.when(~F.col("side.new"), value)).alias("o")
+    )
+    return both.where(~F.col("n.value_str").eqNullSafe(F.col("o.value_str"))).select(
+        "file_id",
+        "file_name",
+        "provider",
+        F.col("occurrence").cast("int").alias("occurrence"),
+        "column_name",
+        F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed").otherwise("changed").alias("change"),
+        F.col("o.value_str").alias("old_value"),
+        F.col("n.value_str").alias("new_value"),
+        (F.col("n.value_num") - F.col("o.value_num")).alias("difference"),
+    )
+
+
+def upload_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that a repeated upload of a file added, removed or changed."""
+    raw = read_table(spark, data_dir, "raw_files")
+    out = fresh_subdir(spark, "all-uploads")
+    rf.parse_files(raw).select("file_id", "file_name", "parsed").write.parquet(out)
+    return corrections_of(raw, rf.cells_from_parsed(spark.read.parquet(out), extra=("file_id",)))

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from statgrid.operators import stats
 from statgrid.plans import ingest, series
 from statgrid.plans.datasets import chosen_cells, chosen_files, kept_rows
-from statgrid.session import shared_dir
+from statgrid.session import fresh_subdir, shared_dir
 
 ENROLMENT_TITLE = "Student enrolments by provider and domicile"
 ACCOMMODATION_TITLE = "Term-time accommodation of students by provider"
@@ -171,3 +171,44 @@ def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def json_rows(df: DataFrame, name: str) -> DataFrame:
+    """All rows of each title as one array of structs; NaN and infinite numbers become null."""
+    infinite = [F.lit(float("inf")), F.lit(float("-inf"))]
+    plain = [
+        F.when(~F.isnan(c) & ~F.col(c).isin(*infinite), F.col(c)).alias(c) if t in ("double", "float") else F.col(c)
+        for c, t in df.dtypes
+    ]
+    return df.groupBy("title").agg(F.collect_list(F.struct(*plain)).alias(name))
+
+
+def report_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One JSON document per title: its quality profile, statistics and correlations.
+
+    The documents are also written as JSON lines below ``out_dir``, for readers
+    outside the cluster.  The cells and the Pearson pairs are computed once.
+    """
+    out = out_dir or fresh_subdir(spark, "reports")
+    tables = series.observations_from(chosen_cells(spark, data_dir).checkpoint())
+    pearson = series.pearson_pairs(spark, data_dir, tables).checkpoint()
+    parts = {
+        "quality": series.missing_profile(spark, data_dir, tables),
+        "describe": series.describe_columns(spark, data_dir, tables),
+        "pearson": pearson,
+        "spearman": series.spearman_pairs(spark, data_dir, tables),
+        "strong_pairs": stats.strong_pairs_of(pearson, ["title"]),
+        "matrix": series.matrix_stats(spark, data_dir, tables),
+    }
+    docs = json_rows(parts["quality"], "quality")
+    for name, rows in list(parts.items())[1:]:
+        docs = docs.join(json_rows(rows, name), "title", "left").withColumn(name, F.coalesce(name, F.array()))
+    docs.select(
+        "title",
+        F.size("describe").cast("bigint").alias("n_variables"),
+        F.size("strong_pairs").cast("bigint").alias("n_strong"),
+        F.to_json(F.struct("title", *parts), {"ignoreNullFields": "false"}).alias("report"),
+    ).write.mode("overwrite").parquet(f"{out}/table")
+    reports = spark.read.parquet(f"{out}/table")
+    reports.select("report").write.mode("overwrite").text(f"{out}/json")
+    return reports

@@ -393,6 +393,83 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def glob_regex(pattern: Column) -> Column:
+    """The regular expression of a file pattern: ``*`` any run, ``?`` any character, ``[...]`` one of a set.
+
+    A set may hold ranges and start with ``!`` for "none of these"; a range that
+    runs backwards holds nothing, and a bracket that is never closed is a plain one.
+    """
+    parts = F.regexp_extract_all(pattern, F.lit(r"(?s)\[!?\]?[^\]]*\]|."), 0)
+    escaped = lambda c: F.regexp_replace(c, r"([^\p{L}\p{N}])", r"\\$1")
+
+    def members(inner: Column) -> Column:
+        items = F.regexp_extract_all(inner, F.lit(r"(?s).-.|."), 0)
+        first, last = lambda i: F.substring(i, 1, 1), lambda i: F.substring(i, 3, 1)
+        return F.array_join(F.transform(items, lambda i: F.when(F.length(i) < 3, escaped(i)).when(
+            first(i) <= last(i), F.concat(escaped(first(i)), F.lit("-"), escaped(last(i)))
+        ).otherwise("")), "")
+
+    def piece(p: Column) -> Column:
+        negated = F.substring(p, 2, 1) == "!"
+        inside = members(F.substring(p, F.when(negated, 3).otherwise(2), F.length(p) - F.when(negated, 3).otherwise(2)))
+        some = F.when(inside == "", F.when(negated, ".").otherwise("(?!)")).otherwise(
+            F.concat(F.when(negated, "[^").otherwise("["), inside, F.lit("]"))
+        )
+        return F.when(p == "*", ".*").when(p == "?", ".").when(F.length(p) > 2, some).otherwise(escaped(p))
+
+    return F.concat(F.lit(r"(?s)\A"), F.array_join(F.transform(parts, piece), ""), F.lit(r"\z"))
+
+
+def search_by_pattern(qs: DataFrame, cat: DataFrame) -> DataFrame:
+    """Titles whose files fit the ``file:`` pattern and the years of each question of ``qs``.
+
+    Each distinct pattern is compared with the file names once; questions then
+    meet only the files that fit, and these are scored within their own row.
+    """
+    pattern, words, _ = tokens_of(F.col("query"))
+    asked, _, _ = years_of(F.col("query"))
+    qs = qs.select("query", pattern.alias("pattern"), expand_synonyms(words).alias("k"), asked.alias("asked"))
+    qs = qs.where("pattern IS NOT NULL")
+    fits = F.regexp(F.lower("file_name"), F.col("regex"))
+    files = qs.select("pattern").distinct().withColumn("regex", glob_regex(F.col("pattern"))).join(cat, fits).drop("regex")
+    start = lambda year: F.substring(year, 1, 4).cast("int")
+    j = qs.join(files, "pattern").where(
+        (F.size("asked") == 0) | F.coalesce(F.exists("asked", lambda y: start(y) == F.col("start_year")), F.lit(False))
+    )
+    named = F.concat("keywords_title", "keywords_columns")
+    j = j.withColumn("hit", F.filter("k", lambda k: F.exists(named, lambda f: f.contains(k) | k.contains(f))))
+    pct, _ = _score(F.size("hit"), F.size("k"))
+    union = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_set(c))))
+    per_title = j.withColumn("pct", pct).groupBy("query", "title").agg(
+        F.max("pct").alias("match_percentage"),
+        F.max(_score(F.size("hit"), F.size("k"))[1]).alias("score"),
+        union("hit").alias("matched_keywords"),
+        F.array_sort(F.collect_set("academic_year")).alias("years"),
+        union("columns").alias("columns"),
+        F.array_sort(F.collect_list(F.struct("file_name", "academic_year", F.col("pct").alias("match_percentage")))).alias("files"),
+        F.first("asked").alias("asked"),
+        F.collect_set("start_year").alias("starts"),
+    )
+    order = Window.partitionBy("query").orderBy(F.col("score").desc(), "title")
+    return per_title.select(
+        "query",
+        "title",
+        F.row_number().over(order).cast("int").alias("rank"),
+        "score",
+        "match_percentage",
+        "matched_keywords",
+        "years",
+        "columns",
+        "files",
+        F.filter("asked", lambda y: ~F.array_contains("starts", start(y))).alias("missing_years"),
+    )
+
+
+def file_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the questions that name a file pattern from the fitting files of the asked years."""
+    return search_by_pattern(questions(spark, data_dir), ingest.catalogue(spark, data_dir))
+
+
 def filename_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fallback search: top five files per question by keywords found in the file name."""
     cat = ingest.catalogue(spark, data_dir).select("file_name", F.lower("file_name").alias("fl"))

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from statgrid.operators import stats
+from statgrid.operators.match import contains_pairs
 from statgrid.plans.datasets import chosen_cells, chosen_files, group_members
+from statgrid.session import fresh_subdir
+from statgrid.sources.level_tables import level_numbers, scan_level_tables
 
 TITLE = ["title"]
 OBS = ["file_name", "row_no"]
@@ -329,3 +332,62 @@ def chart_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_inst > 3).alias("pie_many_institutions"),
         (n_inst > 5).alias("compare_too_many"),
     )
+
+
+# ---------------------------------------------------------------- mission groups over the years
+
+def provider_key(name):
+    """Provider names compare lower-cased, trimmed and without a leading ``the``."""
+    return F.regexp_replace(F.trim(F.lower(name)), "^the ", "")
+
+
+def group_trend(cells: DataFrame, groups: DataFrame, pin: str | None) -> DataFrame:
+    """Yearly total and mean of every column over each mission group's members, beside one pinned provider.
+
+    ``cells``: numeric series cells whose ``mission_group`` is the value of the
+    table's own mission group column; ``groups``: ``group_name``.  A row belongs
+    to every group whose name its value contains, ignoring case.  Cells are
+    summed per provider first, and names are compared on distinct values only.
+    """
+    slot = ["title", "column_name", "academic_year"]
+    sums = cells.where("provider IS NOT NULL AND value_num IS NOT NULL").groupBy(
+        *slot, "mission_group", provider_key(F.col("provider")).alias("member")
+    ).agg(F.sum("value_num").alias("value"))
+    values = sums.select("mission_group").distinct().withColumn("_v", F.lower("mission_group"))
+    names = groups.select("group_name").distinct().withColumn("_n", F.lower("group_name"))
+    belongs = contains_pairs(values, "_v", names, "_n").select("mission_group", "group_name")
+    trend = sums.join(belongs, "mission_group").groupBy("group_name", *slot).agg(
+        F.count_distinct("member").alias("n_members"), F.sum("value").alias("total")
+    )
+    pinned = sums.where(F.col("member") == provider_key(F.lit(pin))).groupBy(*slot).agg(F.sum("value").alias("pin_value"))
+    return trend.join(pinned, slot, "left").select(
+        "group_name", *slot, "n_members", "total", (F.col("total") / F.col("n_members")).alias("mean"), "pin_value"
+    )
+
+
+# ---------------------------------------------------------------- levels of study
+
+def level_chart(texts: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Yearly numbers, total, share and rank of each level of study in published chart tables.
+
+    ``texts``: ``table_id, body``.  Tables that lack a required column are not
+    read; they are listed with the missing names in ``rejected`` below ``out_dir``.
+    """
+    spark = texts.sparkSession
+    out = out_dir or fresh_subdir(spark, "level-tables")
+    scan_level_tables(texts).write.mode("overwrite").parquet(f"{out}/scanned")
+    scanned = spark.read.parquet(f"{out}/scanned")
+    scanned.where(F.size("missing") > 0).select("table_id", "missing").write.mode("overwrite").parquet(f"{out}/rejected")
+    yearly = level_numbers(scanned).groupBy("level_of_study", "academic_year").agg(F.sum("number").alias("number"))
+    levels = yearly.groupBy("level_of_study").agg(F.sum("number").alias("level_total"))
+    whole = levels.agg(F.sum("level_total")).scalar()
+    order = Window.orderBy(F.col("level_total").desc(), "level_of_study")
+    levels = levels.select(
+        "level_of_study",
+        "level_total",
+        F.when(whole != 0, F.col("level_total") / whole).alias("share"),
+        F.row_number().over(order).cast("int").alias("rank"),
+    )
+    return yearly.join(levels, "level_of_study").select(
+        "level_of_study", "academic_year", "number", "level_total", "share", "rank"
+    )

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statgrid.functions.text import json_object
+
 # Commas outside double quotes separate cells.
 CELL_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -35,6 +37,9 @@ PROVIDER_COLUMN_PATTERN = "institution|provider|university|college"
 # Line that carries the embedded metadata of an already-cleaned file.
 METADATA_PREFIX = "#METADATA:"
 
+METADATA_SCHEMA = "title STRING, academic_year STRING, original_filename STRING"
+METADATA_YEAR_PATTERN = r'"academic_year":\s*"([^"]*)"'
+
 # A preamble line naming the academic year, e.g. ",Academic year,2022/23".
 PREAMBLE_YEAR_PATTERN = r"[,:]\s*Academic year\s*,\s*(20\d{2}/\d{2})"
 
@@ -198,6 +203,26 @@ def row_sql(parsed: str = "parsed") -> str:
     )
 
 
+def embedded_metadata(first_line: Column) -> Column:
+    """Title, academic year and original name from a ``#METADATA:{json}`` line; null for other lines.
+
+    Where the JSON is broken, the academic year is still read from its text.
+    """
+    payload = F.substring(first_line, len(METADATA_PREFIX) + 1, 1 << 30)
+    ok = json_object(payload).isNotNull()
+    fields = F.from_json(payload, METADATA_SCHEMA, {"mode": "PERMISSIVE"})
+    rescued = F.when(payload.rlike(METADATA_YEAR_PATTERN), F.regexp_extract(payload, METADATA_YEAR_PATTERN, 1))
+    return F.when(
+        first_line.startswith(METADATA_PREFIX),
+        F.struct(
+            ok.alias("parsed"),
+            F.when(ok, fields["title"]).alias("title"),
+            F.when(ok, fields["academic_year"]).otherwise(rescued).alias("academic_year"),
+            F.when(ok, fields["original_filename"]).alias("original_filename"),
+        ),
+    )
+
+
 def _title_year_exprs() -> list[tuple[str, str]]:
     year = PREAMBLE_YEAR_PATTERN.replace("\\", "\\\\")
     fname = FILE_NAME_YEAR_PATTERN.replace("\\", "\\\\")
@@ -206,14 +231,15 @@ def _title_year_exprs() -> list[tuple[str, str]]:
         ("_after", "btrim(regexp_replace(substr(_line1, instr(_line1, 'Title:') + 6), '^,+', ''), '\"')"),
         (
             "title",
-            "CASE WHEN instr(_line1, 'Title:') = 0 THEN 'Unknown title'"
+            "CASE WHEN _meta.title IS NOT NULL THEN _meta.title"
+            " WHEN instr(_line1, 'Title:') = 0 THEN 'Unknown title'"
             " WHEN _after RLIKE '^Table \\\\d+ - ' THEN trim(regexp_extract(_after, '^Table \\\\d+ - (.*)$', 1))"
             " ELSE _after END",
         ),
         (
             "_pre_year",
-            f"regexp_extract(try_element_at(filter(slice(lines, 1, 20), l -> instr(l, 'to') = 0 AND l RLIKE '{year}'), 1),"
-            f" '{year}', 1)",
+            f"coalesce(_meta.academic_year, regexp_extract(try_element_at(filter(slice(lines, 1, 20), l -> instr(l, 'to') = 0 AND l RLIKE '{year}'), 1),"
+            f" '{year}', 1))",
         ),
         (
             "_name_year",
@@ -252,6 +278,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``table_code`` and ``new_filename``.
     """
     df = files.withColumn("lines", body_lines(F.col("body"))).withColumn("parsed", F.expr(parse_sql("lines")))
+    df = df.withColumn("_meta", embedded_metadata(F.col("lines")[0]))
     for name, expr in _title_year_exprs():
         df = df.withColumn(name, F.expr(expr))
     keep = [c for c in df.columns if not c.startswith("_") and c != "body"]

@@ -86,8 +86,8 @@ def stream_timing_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     The stream keeps one state row per open (day, question) and drops state
     once the watermark passes the window; updated rows of every micro-batch
-    go to the versioned sink, and finished windows are also appended to the
-    ``finished`` table as the watermark closes them.
+    go to the versioned sink.  A second stream appends each window to the
+    ``finished`` table once the watermark has closed it.
     """
     out = out_dir or fresh_subdir(spark, "timing-windows")
     ev = table_stream(spark, data_dir, "query_log").withColumn("ts", F.col("ts").cast("timestamp"))
@@ -96,6 +96,8 @@ def stream_timing_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.count(F.lit(1)).alias("n"), F.avg("duration_ms").alias("avg_ms"), F.max("duration_ms").alias("max_ms")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "query", "n", "avg_ms", "max_ms")
     run(agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(f"{out}/updates")), f"{out}/_checkpoint")
+    finished = agg.writeStream.outputMode("append").format("parquet").option("path", f"{out}/finished")
+    run(finished, f"{out}/_finished-checkpoint")
     return _latest(spark, f"{out}/updates", ["window_start", "query"])
 
 
@@ -225,20 +227,21 @@ def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Ingest uploads as they arrive, keeping the cleaned cells and the catalogue current.
 
     Each micro-batch cleans its uploads (in-row, as the batch ingest does),
-    writes their cells under ``cells/file_id=…`` and the catalogue rows of the
+    writes their cells under ``cells/batch_id=…`` and the catalogue rows of the
     batch under ``catalogue/batch_id=…``.  The current catalogue is the
     latest upload of every file name over all batches (greatest
     ``uploaded_at``, then ``file_id``), so a re-upload replaces the earlier
-    entry and its cells, and a replayed batch overwrites its own folders.
+    entry and its cells (see ``current_cells``), and a replayed batch overwrites
+    its own folders.
     """
     out = out_dir or fresh_subdir(spark, "incremental")
     raw = table_stream(spark, data_dir, "raw_files")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = rf.parse_files(batch).drop("lines", "body")
+        parsed = rf.parse_files(batch.dropDuplicates(["file_id"])).drop("lines", "body")
         parsed.write.mode("overwrite").parquet(f"{out}/parsed/batch_id={batch_id}")
         saved = spark.read.parquet(f"{out}/parsed/batch_id={batch_id}")
-        rf.cells_from_parsed(saved, extra=("file_id",)).write.mode("overwrite").partitionBy("file_id").parquet(
+        rf.cells_from_parsed(saved, extra=("file_id",)).write.mode("overwrite").parquet(
             f"{out}/cells/batch_id={batch_id}"
         )
         ingest.catalogue_of(saved).join(saved.select("file_id", "uploaded_at"), "file_id").write.mode(
@@ -246,7 +249,19 @@ def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         ).parquet(f"{out}/catalogue/batch_id={batch_id}")
 
     run(raw.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
-    cat = spark.read.parquet(f"{out}/catalogue")
-    w = Window.partitionBy("file_name").orderBy(F.col("uploaded_at").desc(), F.col("file_id").desc())
-    current = cat.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return current.select("file_name", "file_id", "title", "academic_year", "start_year", "n_rows")
+    return current_catalogue(spark, out).select("file_name", "file_id", "title", "academic_year", "start_year", "n_rows")
+
+
+def current_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The catalogue entry of each file name's latest upload among all ingested batches."""
+    cat = spark.read.parquet(f"{out_dir}/catalogue").drop("batch_id").dropDuplicates(["file_id"])
+    latest = cat.groupBy("file_name").agg(F.max(F.struct("uploaded_at", "file_id"))["file_id"].alias("file_id"))
+    return cat.join(latest, ["file_name", "file_id"], "left_semi")
+
+
+def current_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cells of each file name's latest upload; those of uploads that it replaced are left out."""
+    cells = spark.read.parquet(f"{out_dir}/cells")
+    owner = spark.read.parquet(f"{out_dir}/catalogue").groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+    kept = owner.join(current_catalogue(spark, out_dir).select("file_id"), "file_id", "left_semi")
+    return cells.join(kept, ["file_id", "batch_id"], "left_semi").drop("batch_id")
