@@ -53,6 +53,7 @@ def test_latest_submission_counts(spark):
     [
         ("pay ending 2020", ["2019/20"], None, 2020),
         ("starting 2019", ["2019/20"], 2019, None),
+        ("pay at end of 2020", ["2019/20"], None, 2020),
         ("starting from the year 2019 ending in 2021", ["2019/20", "2020/21"], 2019, 2021),
     ],
 )
