@@ -38,6 +38,8 @@ LANES = 2048
 CHECKPOINT_ROWS = 256
 #: A block is closed when it holds so many ids; a longer document makes a longer block.
 BLOCK_IDS = 1 << 20
+#: About so many blocks are decoded by one task of a large job.
+BLOCKS_IN_TASK = 256
 _HEAD = struct.Struct("<4sIQIQI")
 _LOWEST = np.uint64(1 << 31)
 
@@ -215,7 +217,10 @@ def read_token_files(blocks: DataFrame, counts: np.ndarray) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return listed.select("file", "offset", "size", "start", "doc_ids", "lengths").mapInArrow(
+    # The list is small beside the files it stands for, so its own size would put too many blocks into a task.
+    tasks = max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_IN_TASK)
+    listed = listed.select("file", "offset", "size", "start", "doc_ids", "lengths").repartition(tasks, "file", "offset")
+    return listed.mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
 
