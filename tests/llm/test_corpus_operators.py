@@ -202,7 +202,7 @@ def test_license_notices(spark):
 
 def test_word_scores_and_gradient(docs, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
-    monkeypatch.setattr(language_model.train, "__defaults__", (60, 0))
+    monkeypatch.setattr(language_model, "PASSES", 8)
     learn = docs.where("doc_id % 3 > 0").distinct()
     got = language_model.scored(docs.distinct(), learn, TOKENIZER).toPandas()
     texts = {k: [*_words(t), None] for k, t in enumerate(_texts())}
@@ -217,9 +217,18 @@ def test_word_scores_and_gradient(docs, monkeypatch):
         assert r.base_score == pytest.approx(want) and r.score < 0
 
 
+def test_model_learns_from_the_ends_of_long_texts(spark):
+    cycle = " ".join(["one two three four five six"] * 150)
+    rng = random.Random(5)
+    rows = [(k, " ".join(rng.choices(VOCABULARY, k=400)) + " " + cycle) for k in range(60)]
+    learn = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = language_model.scored(spark.createDataFrame([(0, cycle)], "doc_id long, text string"), learn, TOKENIZER).first()
+    assert got.score / got.n_tokens > -0.2  # by frequency alone, each word would cost about 1
+
+
 def test_attention_slopes_and_causality():
     ids, bounds = np.arange(60, dtype=np.uint32) % 7, np.array([0, 40, 60])
-    model = language_model.train(ids, bounds, np.bincount(ids, minlength=10), 9, steps=3)
+    model, _ = language_model.taught(language_model.untrained(np.bincount(ids, minlength=10), 9), [(ids, bounds)], passes=3)
     v = {k: x.astype(np.float64) for k, x in model.values.items()}
     before, here, _ = language_model.windows(ids, bounds, 9)
     assert sorted(here[here >= 0]) == sorted(ids)  # each id is predicted once
