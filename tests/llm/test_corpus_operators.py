@@ -226,6 +226,13 @@ def test_model_learns_from_the_ends_of_long_texts(spark):
     assert got.score / got.n_tokens > -0.2  # by frequency alone, each word would cost about 1
 
 
+def test_each_subword_is_scored_with_those_before_it():
+    before, here, _ = language_model.windows(np.arange(500, dtype=np.uint32), np.array([0, 500]), 999)
+    window, place = np.nonzero(here >= 0)
+    assert sorted(here[window, place]) == list(range(500))
+    assert (place >= np.minimum(here[window, place], 32)).all()
+
+
 def test_attention_slopes_and_causality():
     ids, bounds = np.arange(60, dtype=np.uint32) % 7, np.array([0, 40, 60])
     model, _ = language_model.taught(language_model.untrained(np.bincount(ids, minlength=10), 9), [(ids, bounds)], passes=3)
@@ -234,7 +241,7 @@ def test_attention_slopes_and_causality():
     assert sorted(here[here >= 0]) == sorted(ids)  # each id is predicted once
     wanted = np.where(here >= 0, model.slot_of[here], -1)
     _, slope = language_model.slopes(v, before, wanted)
-    for name in ("query", "value", "in", "group", "place"):
+    for name in ("query", "value", "in", "group", "place", "near"):
         at = tuple(0 for _ in v[name].shape)
         up, down = ({**v, name: v[name].copy()} for _ in range(2))
         up[name][at] += 1e-5
