@@ -104,12 +104,13 @@ def packed(
     tokens: int,
     documents: int | None = None,
     attention: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0),
     rule: str = "norm",
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to each piece.
 
-    Without limits on ``documents`` and ``attention`` only the tokens bind.
+    Without limits on ``documents`` and ``attention`` only the tokens bind, but
+    all three have a weight in choosing among the sequences with room.
     ``parts`` is read twice, so pass a written table.
     """
     capacity = np.array([tokens, documents or tokens, attention or tokens**2], dtype=float)

@@ -137,6 +137,12 @@ def test_best_fit_keeps_every_limit(rule):
     assert (used <= capacity).all()
 
 
+def test_attention_cost_counts_in_choosing_a_sequence(spark):
+    parts = spark.createDataFrame([(n, 0, 0, n, 0) for n in (70, 36, 35, 20)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    got = {r.doc_id: r.sequence_id for r in packing.packed(parts, 100).collect()}
+    assert got[20] == got[70] != got[36] == got[35]  # by tokens alone, 20 fits best with 36 and 35
+
+
 def test_token_files_round_trip(docs):
     rows = docs.distinct()
     counts = token_files.token_counts(rows, TOKENIZER, 1)
