@@ -3,7 +3,8 @@
 The n-grams of each test item are counted in the whole corpus; the rarer three
 quarters are its seeds.  Where a document holds a seed, the words around it are aligned
 with the item by the Smith-Waterman method, which also finds copies with words
-changed, left out or put in.
+changed, left out or put in.  Short items are found by their whole word
+sequence only.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from statgrid.sources.tables import read_table
 
 #: Words in a seed.
 SEED = 3
-#: Items with fewer words can't be told from chance and are not searched for.
+#: Edited copies of items with fewer words can't be told from chance; only exact ones are searched for.
 LEAST_WORDS = 8
 #: Bytes of items that are sent to all tasks at a time; more items take more passes.
 ITEM_BYTES = 8 << 20
@@ -33,13 +34,17 @@ BATCH = 256
 
 
 class Items(NamedTuple):
-    """Test items: ids, the words of each, and seeds as sorted hashes with their item and place."""
+    """Test items: ids, the words of each, and seeds as sorted hashes with their item and place.
+
+    ``short`` has, by their number of words, the sorted hashes of short items and the items.
+    """
 
     ids: list
     keys: list[np.ndarray]
     seed: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def read_items(ids: list, texts: list[str | None]) -> Items:
@@ -48,10 +53,15 @@ def read_items(ids: list, texts: list[str | None]) -> Items:
     size = np.bincount(found.text, minlength=len(texts))
     keys = np.split(found.key, np.cumsum(size)[:-1]) if len(texts) else []
     item, at, seed = ngrams(found, SEED, len(texts))
+    short = {}
+    for n in set(size[size < LEAST_WORDS].tolist()) - {0}:
+        whole, _, key = ngrams(found, n, len(texts))
+        whole, key = whole[size[whole] == n], key[size[whole] == n]
+        short[n] = np.sort(key), whole[np.argsort(key, kind="stable")]
     ok = size[item] >= LEAST_WORDS
     item, at, seed = item[ok], at[ok], seed[ok]
     order = np.argsort(seed, kind="stable")
-    return Items(ids, keys, seed[order], item[order], (at - (np.cumsum(size) - size)[item])[order])
+    return Items(ids, keys, seed[order], item[order], (at - (np.cumsum(size) - size)[item])[order], short)
 
 
 def _filter(seeds: np.ndarray) -> np.ndarray:
@@ -123,10 +133,22 @@ def _rows(keys: list[np.ndarray], pad: int) -> np.ndarray:
     return out
 
 
-def _found(batch: pa.RecordBatch, items: Items, seen: np.ndarray, similarity: float) -> list[tuple]:
-    """(row, item, similarity, last word) of the items found in a batch of documents."""
-    found = words(batch.column("text"))
-    text, at, key = _hits(found, batch.num_rows, items.seed, seen)
+def _exact(found: Words, n_texts: int, items: Items) -> list[tuple]:
+    """(row, item, similarity, last word) of the first copy of each short item in each text."""
+    starts = np.searchsorted(found.text, np.arange(n_texts))
+    rows: dict[tuple[int, int], int] = {}
+    for n, (keys, item) in items.short.items():
+        text, at, key = ngrams(found, n, n_texts)
+        first, last = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
+        for k in np.flatnonzero(last > first).tolist():
+            for i in item[first[k] : last[k]].tolist():
+                rows.setdefault((int(text[k]), i), int(at[k] + n - 1 - starts[text[k]]))
+    return [(t, i, 1.0, e) for (t, i), e in rows.items()]
+
+
+def _found(found: Words, n_texts: int, items: Items, seen: np.ndarray, similarity: float) -> list[tuple]:
+    """(row, item, similarity, last word) of the longer items found in a batch of documents."""
+    text, at, key = _hits(found, n_texts, items.seed, seen)
     first, last = np.searchsorted(items.seed, key), np.searchsorted(items.seed, key, side="right")
     count = last - first
     hit = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
@@ -134,7 +156,7 @@ def _found(batch: pa.RecordBatch, items: Items, seen: np.ndarray, similarity: fl
     if not len(hit):
         return []
     size = np.array([len(k) for k in items.keys])
-    starts = np.searchsorted(found.text, np.arange(batch.num_rows + 1))
+    starts = np.searchsorted(found.text, np.arange(n_texts + 1))
     begin = at - items.place[hit]
     # Seeds of one copy lie near one diagonal; each stretch of half an item's length is aligned once.
     stretch = begin // np.maximum(1, size[item] // 2)
@@ -165,7 +187,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5) -> DataFrame:
-    """Documents that hold a test item or an edited copy of one.
+    """Documents that hold a test item or, of items with ``LEAST_WORDS`` words or more, an edited copy.
 
     Letter case doesn't matter.  One row per document and item: ``doc_id``, ``item_id``, ``similarity`` (the
     alignment's score as a share of a perfect copy's) and ``last_word``, where
@@ -180,14 +202,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5)
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = _filter(items.seed)
             for batch in slices(batches):
-                if rows := _found(batch, items, seen, similarity):
+                found = words(batch.column("text"))
+                if rows := _found(found, batch.num_rows, items, seen, similarity) + _exact(found, batch.num_rows, items):
                     row, item, near, last = zip(*rows)
                     ids = pa.array([items.ids[i] for i in item])
                     yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), ids, pa.array(near), pa.array(last, pa.int64())], ["doc_id", "item_id", "similarity", "last_word"])
 
         return texts.mapInArrow(look, schema)
 
-    found = [search(rare_seeds(texts.select("text"), items)) for items in _item_blocks(benchmark) if len(items.seed)]
+    blocks = (items for items in _item_blocks(benchmark) if len(items.seed) or items.short)
+    found = [search(rare_seeds(texts.select("text"), items) if len(items.seed) else items) for items in blocks]
     return reduce(DataFrame.unionByName, found or [docs.sparkSession.createDataFrame([], schema)]).distinct()
 
 

@@ -188,6 +188,13 @@ def test_edited_benchmark_passages(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(k, k) for k in range(20)}
 
 
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame([(0, "Who wrote it?"), (1, "seven"), (2, " "), (3, "who wrote it?")], "item_id long, text string")
+    docs = spark.createDataFrame([(0, "so who  wrote IT? who wrote it?"), (1, "who wrote"), (2, "it? seven"), (3, None)], "doc_id long, text string")
+    got = {tuple(r) for r in decontamination.leaked_items(docs, items).collect()}
+    assert got == {(0, 0, 1.0, 3), (0, 3, 1.0, 3), (2, 1, 1.0, 1)}
+
+
 def test_languages(spark):
     rng = random.Random(4)
     kinds = {"aa": ["tion", "the", "ing", "wh"], "bb": ["ción", "que", "ñ", "ar"]}
