@@ -155,6 +155,16 @@ def _has_letter(text: str | None) -> bool:
     return any(c.isalpha() for c in text or "")
 
 
+def with_letters(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter of any script; a null text has none."""
+    data, bounds = text_bytes(texts)
+    letters = np.concatenate([[0], np.cumsum((data | 32) - 97 < 26)])
+    found = letters[bounds[1:]] > letters[bounds[:-1]]
+    for k in np.flatnonzero(~found & (np.diff(bounds) > 0)).tolist():
+        found[k] = _has_letter(texts[k].as_py())
+    return found
+
+
 def labels(texts: pa.Array, net: Network | None) -> tuple[np.ndarray, np.ndarray]:
     """The language of each text and its score.
 
@@ -167,10 +177,7 @@ def labels(texts: pa.Array, net: Network | None) -> tuple[np.ndarray, np.ndarray
     winner, score = np.full(n, "und", dtype=object), np.zeros(n)
     if net is None or not len(data):
         return winner, score
-    letters = np.concatenate([[0], np.cumsum((data | 32) - 97 < 26)])
-    with_letter = letters[bounds[1:]] > letters[bounds[:-1]]
-    for k in np.flatnonzero(~with_letter & (np.diff(bounds) > 0)).tolist():
-        with_letter[k] = _has_letter(texts[k].as_py())
+    with_letter = with_letters(texts)
     text, matrix = windows(data, bounds)
     votes = np.zeros((n, len(net.languages)))
     np.add.at(votes, text, predict(net, matrix))
@@ -194,11 +201,15 @@ def identified(docs: DataFrame, net: Network | None) -> DataFrame:
 
 
 def in_some_language(docs: DataFrame, net: Network | None) -> DataFrame:
-    """The whole rows of ``docs`` whose text is in a language that the network knows, in one pass without a shuffle."""
+    """The whole rows of ``docs`` with text in some language, in one pass without a shuffle.
+
+    Without a network these are all texts with a letter.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.filter(pa.array(labels(batch.column("text"), net)[0] != "und"))
+            text = batch.column("text")
+            yield batch.filter(pa.array(with_letters(text) if net is None else labels(text, net)[0] != "und"))
 
     return docs.mapInArrow(keep, docs.schema)
 

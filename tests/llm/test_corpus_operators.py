@@ -206,6 +206,13 @@ def test_languages(spark):
     assert language_id.fitted(train.limit(0)) is None
 
 
+def test_texts_stay_without_any_language_label(spark):
+    rows = [(0, "some text", None), (1, "été", None), (2, "語", None), (3, "12 !!", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.in_some_language(docs, language_id.fitted(docs))
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
 def test_license_notices(spark):
     lines = ["Released under the MIT License.\nmore", "text\n\nLicensed under the Apache License, Version 2.0", "Released under the ISC License.", "the work of the day", None, ""]
     model = license_scan.train([" ".join(random.Random(k).choices(VOCABULARY, k=9)) for k in range(200)])
