@@ -57,7 +57,7 @@ NOTICES = {
     ],
 }
 NONE, UNKNOWN = "none", "unknown"
-#: Longer paragraphs are read in stretches of so many words.
+#: Longer paragraphs are read in stretches of so many words, which overlap by the longest notice.
 STRETCH = 48
 #: Ordinary paragraphs that training takes from the corpus, at most one a document.
 SAMPLE = 4000
@@ -84,15 +84,23 @@ def plain(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(_PLAIN[data]))
 
 
-def paragraphs(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the line it is in (from 0 in its text) and the number of its stretch."""
+def paragraphs(found: Words) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all stretches; for each its place in ``found``, its line in all texts and the number of its stretch.
+
+    Words where two stretches of a line overlap are there twice.
+    """
     feeds = np.concatenate([[0], np.cumsum(found.data == 10)])
     line = feeds[found.start]
     new = np.ones(len(line), dtype=bool)
     new[1:] = (line[1:] != line[:-1]) | (found.text[1:] != found.text[:-1])
     first = np.flatnonzero(new)
-    place = np.arange(len(line)) - np.repeat(first, np.diff(np.append(first, len(line))))
-    return line, np.cumsum(place % STRETCH == 0) - 1
+    size, step = np.diff(np.append(first, len(line))), STRETCH - OVERLAP
+    count = 1 + np.maximum(0, -(-(size - STRETCH) // step))
+    begin = np.repeat(first, count) + (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)) * step
+    size = np.minimum(STRETCH, np.repeat(first + size, count) - begin)
+    stretch = np.repeat(np.arange(len(size)), size)
+    at = np.arange(len(stretch)) - np.repeat(np.cumsum(size) - size - begin, size)
+    return Words(found.data, found.text[at], found.start[at], found.end[at], found.key[at]), at, line[at], stretch
 
 
 def features(found: Words, stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +183,13 @@ def _pairs(text: str) -> set[tuple[str, str]]:
     return set(zip(w, w[1:]))
 
 
+def _plain_words(text: str) -> list[str]:
+    """The words as ``words`` parts them."""
+    return [w.decode("utf-8", "replace").lower() for w in bytes(_PLAIN[np.frombuffer(text.encode(), dtype=np.uint8)]).split()]
+
+
 _NOTICE_PAIRS = {f: [_pairs(n) for n in notices] for f, notices in NOTICES.items()}
+OVERLAP = max(len(_plain_words(n)) for notices in NOTICES.values() for n in notices)
 
 
 def likest(paragraph: str, family: str | None = None) -> tuple[str, float]:
@@ -185,6 +199,54 @@ def likest(paragraph: str, family: str | None = None) -> tuple[str, float]:
     return max(((f, len(n & have) / len(n)) for f, notices in of.items() for n in notices), key=lambda found: found[1])
 
 
+def _span(paragraph: str, family: str) -> tuple[int, int]:
+    """The first and last word of the place that is most like a notice of the family; all words where none is."""
+    w = _plain_words(paragraph)
+    have = set(zip(w, w[1:]))
+    pairs = max(_NOTICE_PAIRS[family], key=lambda n: len(n & have) / len(n))
+    hits = [k for k, pair in enumerate(zip(w, w[1:])) if pair in pairs]
+    near = max(([h for h in hits if k <= h < k + len(pairs)] for k in hits), key=len, default=[0, len(w) - 2])
+    return near[0], near[-1] + 1
+
+
+_NOTICE_WORDS = words(plain(pa.array([n for notices in NOTICES.values() for n in notices])))
+_PAIR_KEYS = distinct(features(_NOTICE_WORDS, _NOTICE_WORDS.text)[1][len(_NOTICE_WORDS.key) :])
+
+
+def narrowed(found: Words, line: np.ndarray, stretch: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Which words to read: where a stretch of a longer line holds a notice, only the notice's own.
+
+    Else the many words around it would hide it from the classifier.
+    """
+    keep = np.ones(len(stretch), dtype=bool)
+    first = np.flatnonzero(np.diff(stretch, prepend=-1))
+    last = np.append(first[1:], len(stretch)) - 1
+    more = (line[first[1:]] == line[first[:-1]]) & (found.text[first[1:]] == found.text[first[:-1]])
+    long = np.append(more, False) | np.append(False, more)
+    at = np.flatnonzero(long[stretch[:-1]] & (stretch[1:] == stretch[:-1]))
+    at = at[np.isin(mix(found.key[at] * np.uint64(3) + found.key[at + 1]), _PAIR_KEYS)]
+    for k in np.flatnonzero(np.bincount(stretch[at], minlength=len(first)) > 1).tolist():
+        a, b = first[k], last[k]
+        passage = bytes(raw[found.start[a] : found.end[b]]).decode("utf-8", "replace")
+        family, share = likest(passage)
+        if share >= CONFIRMED:
+            low, high = _span(passage, family)
+            keep[a : a + low] = keep[a + high + 1 : b + 1] = False
+    return keep
+
+
+def _once(rows: list[tuple], spans: list[tuple[int, int]]) -> list[tuple]:
+    """Of matches whose places overlap, only the best: a known family first, then the larger share of a notice."""
+    kept: list[int] = []
+    taken: set[int] = set()
+    for k in sorted(range(len(rows)), key=lambda k: (rows[k][2] == UNKNOWN, -rows[k][4], k)):
+        place = range(spans[k][0], spans[k][1] + 1)
+        if taken.isdisjoint(place):
+            taken.update(place)
+            kept.append(k)
+    return [rows[k] for k in sorted(kept)]
+
+
 def license_notices(docs: DataFrame, model: Classifier) -> DataFrame:
     """Find the licence notices of every document.
 
@@ -202,23 +264,28 @@ def license_notices(docs: DataFrame, model: Classifier) -> DataFrame:
             found = words(plain(batch.column("text")))
             if not len(found.key):
                 continue
-            line, stretch = paragraphs(found)
-            chance = scores(model, found, stretch)
             raw, _ = text_bytes(batch.column("text"))
+            found, at, line, stretch = paragraphs(found)
+            keep = narrowed(found, line, stretch, raw)
+            found = Words(found.data, *(x[keep] for x in found[1:]))
+            at, line, stretch = at[keep], line[keep], stretch[keep]
+            chance = scores(model, found, stretch)
             first = np.searchsorted(stretch, np.arange(len(chance)))
             last = np.append(first[1:], len(stretch)) - 1
-            rows = []
+            rows, spans = [], []
             for k in np.flatnonzero((chance[:, 0] < 0.5) & (last > first)).tolist():  # one word is no notice
                 a, b = first[k], last[k]
                 notice = bytes(raw[found.start[a] : found.end[b]]).decode("utf-8", "replace")
                 best = 1 + int(chance[k, 1:].argmax())
                 family, share = likest(notice, model.families[best])
+                low, high = _span(notice, family)
+                spans.append((int(at[a]) + low, int(at[a]) + high))
                 sure = float(chance[k, best])
                 if sure < model.least or share < CONFIRMED:
                     family, sure = UNKNOWN, float(1 - chance[k, 0])
                 text = int(found.text[a])
                 rows.append((text, int(line[a]), family, sure, share, notice))
-            if rows:
+            if rows := _once(rows, spans):
                 text, lines, family, sure, share, notice = zip(*rows)
                 feeds_before = np.concatenate([[0], np.cumsum(raw == 10)])[text_bytes(batch.column("text"))[1][list(text)]]
                 yield pa.record_batch(

@@ -220,6 +220,15 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.line, r.family) for r in got} == {(0, 0, "mit"), (1, 2, "apache"), (2, 0, "unknown")}
 
 
+def test_license_notice_anywhere_in_a_long_line(spark):
+    model = license_scan.train([" ".join(random.Random(k).choices(VOCABULARY, k=9)) for k in range(200)])
+    filler = random.Random(1).choices(VOCABULARY, k=150)
+    notice = "Licensed under the Apache License, Version 2.0"
+    lines = [" ".join([*filler[:k], notice, *filler[k:]]) for k in range(0, 150, 4)]
+    got = license_scan.license_notices(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id, r.family) for r in got) == [(k, "apache") for k in range(len(lines))]
+
+
 def test_word_scores_and_gradient(docs, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
     monkeypatch.setattr(language_model, "PASSES", 8)
