@@ -17,17 +17,22 @@ _MARKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?)", dtype=np.uint8))
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer whose pre-tokenizer never joins text across white space.
+class PartEncoder:
+    """Encodes texts part by part; parts met before are looked up.
 
-    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``;
-    words met before are looked up.
+    A kind of tokenizer says how texts fall into parts that it encodes alone
+    (``split``), and gives the ids of new parts (``part_ids``).
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self) -> None:
         self.forget()
 
+    def split(self, texts: pa.Array) -> Words:
+        raise NotImplementedError
+
+    def part_ids(self, parts: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
     def forget(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
         self.first = np.zeros(0, dtype=np.int64)
@@ -35,10 +40,10 @@ class WordEncoder:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def learn(self, found: Words, at: np.ndarray, keys: np.ndarray) -> None:
-        """Encode the words at ``at``, whose sorted hashes are ``keys``."""
+        """Encode the parts at ``at``, whose sorted hashes are ``keys``."""
         data = found.data.tobytes()
         parts = [data[s:e].decode("utf-8", "replace") for s, e in zip(found.start[at].tolist(), found.end[at].tolist())]
-        got = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        got = self.part_ids(parts)
         count = np.fromiter(map(len, got), dtype=np.int64, count=len(got))
         first = np.cumsum(count) - count + len(self.ids)
         self.ids = np.concatenate([self.ids, np.fromiter((i for g in got for i in g), dtype=np.uint32, count=int(count.sum()))])
@@ -52,7 +57,7 @@ class WordEncoder:
 
         A null text is empty.  ``end_id`` is appended to each text's ids.
         """
-        found = split_marks(words(texts, lower=False))
+        found = self.split(texts)
         order = np.argsort(found.key)
         keys = found.key[order]
         new = np.ones(len(keys), dtype=bool)
@@ -80,6 +85,23 @@ class WordEncoder:
         return flat, bounds
 
 
+class WordEncoder(PartEncoder):
+    """A tokenizer whose pre-tokenizer never joins text across white space.
+
+    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def split(self, texts: pa.Array) -> Words:
+        return split_marks(words(texts, lower=False))
+
+    def part_ids(self, parts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+
 def split_marks(found: Words) -> Words:
     """Take closing marks off words such as ``end.``, which leaves far fewer distinct words."""
     marked = (found.end - found.start > 1) & _MARKS[found.data[found.end - 1]]
