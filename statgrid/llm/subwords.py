@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statgrid.llm.words import Words, word_keys, words
+from statgrid.llm.tasks import saved, slices
+from statgrid.llm.words import Words, text_bytes, word_keys, words
 
-#: Distinct words that a Python worker remembers before it starts anew.
+#: Distinct parts that a Python worker remembers before it starts anew (about 40 bytes each).
 REMEMBERED = 1_500_000
+#: Parts given to a tokenizer at a time, as what it returns is far larger than the ids.
+PARTS = 20_000
 #: Marks at the end of a word that are a token run of their own after an ASCII letter or digit.
 _MARKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?)", dtype=np.uint8))
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -43,10 +50,13 @@ class PartEncoder:
         """Encode the parts at ``at``, whose sorted hashes are ``keys``."""
         data = found.data.tobytes()
         parts = [data[s:e].decode("utf-8", "replace") for s, e in zip(found.start[at].tolist(), found.end[at].tolist())]
-        got = self.part_ids(parts)
-        count = np.fromiter(map(len, got), dtype=np.int64, count=len(got))
+        count, new = np.zeros(len(parts), dtype=np.int64), [self.ids]
+        for k in range(0, len(parts), PARTS):
+            got = self.part_ids(parts[k : k + PARTS])
+            count[k : k + len(got)] = np.fromiter(map(len, got), dtype=np.int64, count=len(got))
+            new.append(np.fromiter(chain.from_iterable(got), dtype=np.uint32))
         first = np.cumsum(count) - count + len(self.ids)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for g in got for i in g), dtype=np.uint32, count=int(count.sum()))])
+        self.ids = np.concatenate(new)
         place = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, place, keys)
         self.first = np.insert(self.first, place, first)
@@ -126,3 +136,51 @@ def split_marks(found: Words) -> Words:
 def encoder(path: str) -> WordEncoder:
     """One encoder for each Python worker, so that its tasks share what was learnt."""
     return WordEncoder(path)
+
+
+#: Ids of a column ``ids`` are little-endian numbers of so many bytes.
+ID_TYPE = np.dtype("<u2")
+
+
+def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ids of each text as one binary value."""
+    if len(ids) and ids.max() > np.iinfo(ID_TYPE).max:
+        raise ValueError("ids of large vocabularies don't fit")
+    offsets = (bounds * ID_TYPE.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(ID_TYPE))])
+
+
+def unpacked_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``packed_ids``: the ids of all texts in a row, and the n + 1 bounds of each text's."""
+    data, bounds = text_bytes(column)
+    return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+
+
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Encode every text once: ``doc_id`` and ``ids``, written to the shared folder.
+
+    ``end_id`` follows each text's ids.  A null text is empty; null ids and
+    repeated rows are kept.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.record_batch([batch.column("doc_id"), packed_ids(*encoder(tokenizer).encode(batch.column("text"), end_id))], ["doc_id", "ids"])
+
+    return saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary"), "token-ids")
+
+
+def token_counts(rows: DataFrame) -> np.ndarray:
+    """How often each id occurs in the column ``ids``, up to the largest that does."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(np.iinfo(ID_TYPE).max + 1, dtype=np.int64)
+        for batch in slices(batches, "ids"):
+            total += np.bincount(unpacked_ids(batch.column("ids"))[0], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+
+    found = rows.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, dtype=np.int64)
+    counts[found["id"]] = found["n"]
+    return counts

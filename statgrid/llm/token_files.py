@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from statgrid.llm import files
-from statgrid.llm.subwords import encoder
+from statgrid.llm.subwords import token_counts, token_ids, unpacked_ids
 from statgrid.llm.tasks import saved, slices
 from statgrid.session import fresh_subdir
 from statgrid.sources.tables import read_table
@@ -130,31 +130,12 @@ def decode_block(block: bytes, table: Frequencies, first_checkpoint: int = 0, ch
     return out
 
 
-def token_counts(docs: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all texts.  The result is as long as the tokenizer's vocabulary."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, dtype=np.int64)
-        for batch in slices(batches):
-            ids, _ = encoder(tokenizer).encode(batch.column("text"), end_id)
-            more = np.bincount(ids, minlength=len(total))
-            more[: len(total)] += total
-            total = more
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, dtype=np.int64)
-    counts[rows["id"]] = rows["n"]
-    return counts
-
-
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, counts: np.ndarray) -> DataFrame:
-    """Write the ids of all texts in ascending ``doc_id`` order; returns the written list of blocks.
+def write_token_files(rows: DataFrame, folder: str, counts: np.ndarray) -> DataFrame:
+    """Write the ``ids`` of all texts in ascending ``doc_id`` order; returns the written list of blocks.
 
     A row of the list is a block: ``file``, ``offset``, ``size``, ``n_tokens``
-    and the ``doc_ids`` and ``lengths`` of its documents.  A null text is
-    empty, a null id comes first, and repeated rows are written each.
+    and the ``doc_ids`` and ``lengths`` of its documents.  A null ``doc_id``
+    comes first, and repeated rows are written each.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +151,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, row))], schema=schema)
 
         schema = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("size", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))])
-        for batch in slices(batches):
+        for batch in slices(batches, "ids"):
             if out is None:
                 name, out = files.create(folder, ".rans")
-            got, bounds = encoder(tokenizer).encode(batch.column("text"), end_id)
+            got, bounds = unpacked_ids(batch.column("ids"))
             ids.append(got)
             docs_.append(batch.column("doc_id").to_pylist())
             lengths.append(np.diff(bounds))
@@ -185,7 +166,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         if out is not None:
             out.close()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = rows.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(write, "file string, offset long, size long, n_tokens long, doc_ids array<long>, lengths array<long>")
     return saved(written, "token-blocks")
 
@@ -228,6 +209,6 @@ def read_token_files(blocks: DataFrame, counts: np.ndarray) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
     """Write all documents' ids to the shared folder and return what the files hold per document."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = read_table(spark, data_dir, "documents")
-    counts = token_counts(docs, tokenizer, end_id)
-    return read_token_files(write_token_files(docs, fresh_subdir(spark, "tokens"), tokenizer, end_id, counts), counts)
+    rows = token_ids(read_table(spark, data_dir, "documents"), tokenizer, end_id)
+    counts = token_counts(rows)
+    return read_token_files(write_token_files(rows, fresh_subdir(spark, "tokens"), counts), counts)

@@ -9,10 +9,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from statgrid.llm import (
-    decontamination, exact_dedup, language_id, language_model, license_scan, ngram_join, packing, sharding, token_files, warc_archive,
+    decontamination, exact_dedup, language_id, language_model, license_scan, ngram_join, packing, sharding, subwords, token_files, warc_archive,
 )
 from statgrid.session import fresh_subdir
 
@@ -145,8 +146,9 @@ def test_attention_cost_counts_in_choosing_a_sequence(spark):
 
 def test_token_files_round_trip(docs):
     rows = docs.distinct()
-    counts = token_files.token_counts(rows, TOKENIZER, 1)
-    blocks = token_files.write_token_files(rows, fresh_subdir(docs.sparkSession, "test-tokens"), TOKENIZER, 1, counts)
+    encoded = subwords.token_ids(rows, TOKENIZER, 1)
+    counts = subwords.token_counts(encoded)
+    blocks = token_files.write_token_files(encoded, fresh_subdir(docs.sparkSession, "test-tokens"), counts)
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.read_token_files(blocks, counts).collect()}
     start, want = 0, {}
     for k, ids in sorted(_ids(1).items()):
@@ -231,9 +233,7 @@ def test_license_notice_anywhere_in_a_long_line(spark):
 
 def test_word_scores_and_gradient(docs, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
-    monkeypatch.setattr(language_model, "PASSES", 8)
-    learn = docs.where("doc_id % 3 > 0").distinct()
-    got = language_model.scored(docs.distinct(), learn, TOKENIZER).toPandas()
+    got = language_model.scored(docs.distinct(), F.col("doc_id") % 3 > 0, TOKENIZER, passes=8).toPandas()
     texts = {k: [*_words(t), None] for k, t in enumerate(_texts())}
     uses = defaultdict(int)
     for k, words in texts.items():
@@ -249,9 +249,9 @@ def test_word_scores_and_gradient(docs, monkeypatch):
 def test_model_learns_from_the_ends_of_long_texts(spark):
     cycle = " ".join(["one two three four five six"] * 150)
     rng = random.Random(5)
-    rows = [(k, " ".join(rng.choices(VOCABULARY, k=400)) + " " + cycle) for k in range(60)]
-    learn = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = language_model.scored(spark.createDataFrame([(0, cycle)], "doc_id long, text string"), learn, TOKENIZER).first()
+    rows = [(k, " ".join(rng.choices(VOCABULARY, k=400)) + " " + cycle) for k in range(60)] + [(99, cycle)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = language_model.scored(texts, F.col("doc_id") < 60, TOKENIZER, passes=20).where("doc_id = 99").first()
     assert got.score / got.n_tokens > -0.2  # by frequency alone, each word would cost about 1
 
 
@@ -287,7 +287,8 @@ def test_empty_tables(docs):
     assert exact_dedup.duplicate_groups(none).count() == exact_dedup.without_copies(none).count() == 0
     assert ngram_join.similar_groups(none).count() == packing.pack_documents(none, TOKENIZER).count() == 0
     assert decontamination.leaked_items(none, none.select("text", none.doc_id.alias("item_id"))).count() == 0
-    counts = token_files.token_counts(none, TOKENIZER, 1)
-    blocks = token_files.write_token_files(none, fresh_subdir(docs.sparkSession, "test-none"), TOKENIZER, 1, counts)
+    encoded = subwords.token_ids(none, TOKENIZER, 1)
+    counts = subwords.token_counts(encoded)
+    blocks = token_files.write_token_files(encoded, fresh_subdir(docs.sparkSession, "test-none"), counts)
     assert token_files.read_token_files(blocks, counts).count() == 0
     assert language_id.in_some_language(none, None).columns == docs.columns
