@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from statgrid.operators import stats
-from statgrid.plans import ingest, series
-from statgrid.plans.datasets import chosen_cells, chosen_files, kept_rows
+from statgrid.operators.merge import merged
+from statgrid.plans import ingest, register, series
+from statgrid.plans.datasets import ACCOMMODATION_TITLE, ENROLMENT_TITLE, chosen_cells, chosen_files, column_type_buckets, kept_rows
 from statgrid.session import fresh_subdir, shared_dir
 
-ENROLMENT_TITLE = "Student enrolments by provider and domicile"
-ACCOMMODATION_TITLE = "Term-time accommodation of students by provider"
 # Output column and source column name of each side of the merge.
 ENROLMENT_COLUMNS = (
     ("home", "Home"),
@@ -32,8 +31,8 @@ ACCOMMODATION_COLUMNS = (
     ("parental_home", "Parental home"),
     ("own_home", "Own home"),
     ("other", "Other"),
-    ("not_known_file2", "Not known"),
-    ("total_file2", "Total"),
+    ("not_known", "Not known"),
+    ("total", "Total"),
 )
 # Columns of the tagged union of both titles, aligned by name.
 UNION_COLUMNS = (
@@ -61,18 +60,18 @@ def outer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each side is first reduced to one row per key with a conditional sum per
     column, so the join is one-to-one on a normalised provider key and the
-    file name is never part of the key.
+    file name is never part of the key.  Columns that both sides have get the
+    suffix ``_file2`` on the second.
     """
     cells = ingest.cells(spark, data_dir, extra=("title", "academic_year"))
     chosen = chosen_files(spark, data_dir).select("file_name")
     cells = cells.join(chosen, "file_name", "left_semi").withColumn("provider_key", F.lower(F.trim("provider")))
     cells = cells.where(F.col("provider_key").isNotNull())
     keys = ["provider_key", "academic_year"]
-    left = _wide(cells.where(F.col("title") == ENROLMENT_TITLE), keys, ENROLMENT_COLUMNS)
-    right = _wide(cells.where(F.col("title") == ACCOMMODATION_TITLE), keys, ACCOMMODATION_COLUMNS)
-    return left.join(right, keys, "full_outer").select(
-        *keys, *[o for o, _ in ENROLMENT_COLUMNS], *[o for o, _ in ACCOMMODATION_COLUMNS]
-    )
+    return merged([
+        _wide(cells.where(F.col("title") == ENROLMENT_TITLE), keys, ENROLMENT_COLUMNS),
+        _wide(cells.where(F.col("title") == ACCOMMODATION_TITLE), keys, ACCOMMODATION_COLUMNS),
+    ], keys)
 
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,13 +129,13 @@ def common_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-file correlation report as one long document.
 
-    Sections: merged frame (rows per source file), column type buckets,
-    describe, Pearson and Spearman matrices, strong pairs, matrix statistics
-    and missing-value profile, all over the chosen file of each title and
-    year.  The series cells and the Pearson pairs are checkpointed once and
-    every section reads them, so the raw files are parsed a single time.  One row per (section, title, item) with the
-    figures as a JSON object, so the report is one table that can be written
-    as JSON.
+    Sections: the merged frame of all titles (a row per provider and year),
+    the type of every column, describe, Pearson and Spearman matrices, strong
+    pairs, matrix statistics and missing-value profile, all over the chosen
+    file of each title and year.  The series cells and the Pearson pairs are
+    checkpointed once and every section reads them, so the raw files are parsed
+    a single time.  One row per (section, title, item) with the figures as a
+    JSON object, so the report is one table that can be written as JSON.
     """
 
     def section(name, df, title_col, item_cols):
@@ -145,21 +144,18 @@ def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("section"),
             F.col(title_col).cast("string").alias("title") if title_col else F.lit(None).cast("string").alias("title"),
             item.cast("string").alias("item"),
-            F.to_json(F.struct(*[c for c in df.columns])).alias("detail"),
+            F.to_json(F.struct("*")).alias("detail"),
         )
 
     shared_dir(spark)
     cells = chosen_cells(spark, data_dir).checkpoint()
     tables = series.observations_from(cells)
     pearson = series.pearson_pairs(spark, data_dir, tables).checkpoint()
-    merged = tables[0].groupBy("title", "file_name").agg(F.count(F.lit(1)).alias("rows"))
-    types = cells.groupBy("title", "file_name", "column_name").agg(
-        F.when(F.bool_and(F.col("value_num").isNotNull()), "numeric").otherwise("categorical").alias("bucket"),
-        F.count(F.lit(1)).alias("n_values"),
-    )
+    files = chosen_files(spark, data_dir).select("file_name", "title")
+    frame = register.with_full_names(*register.merged_frame(spark, data_dir))
     parts = [
-        section("merged_frame", merged, "title", ["file_name"]),
-        section("column_types", types, "title", ["file_name", "column_name"]),
+        section("merged_frame", frame, None, ["ukprn", "academic_year"]),
+        section("column_types", column_type_buckets(spark, data_dir).join(files, "file_name"), "title", ["file_name", "column_name"]),
         section("describe", series.describe_columns(spark, data_dir, tables), "title", ["variable"]),
         section("pearson", pearson, "title", ["var1", "var2"]),
         section("spearman", series.spearman_pairs(spark, data_dir, tables), "title", ["var1", "var2"]),

@@ -30,6 +30,8 @@ FOOTER_PREFIXES = ("Total", "Grand Total", "Source:")
 
 # Header columns dropped as identifiers when their name contains one of these (case-sensitive).
 ID_COLUMN_MARKERS = ("UKPRN", "Code")
+# The identifier column that holds provider numbers.
+NUMBER_COLUMN = "UKPRN"
 
 # The provider column is the first whose lower-cased name matches this.
 PROVIDER_COLUMN_PATTERN = "institution|provider|university|college"
@@ -102,8 +104,9 @@ def parse_sql(lines: str = "lines") -> str:
     Result struct: ``n_lines``, ``header_line`` (1-based, null when that line
     does not exist), ``rule``, ``header`` (cells before any drop),
     ``columns`` (cleaned names in file order), ``rows`` (cleaned data rows as
-    ``array<array<string>>`` aligned with ``columns``) and ``provider_idx``
-    (0-based provider column, null without columns).
+    ``array<array<string>>`` aligned with ``columns``), ``provider_idx``
+    (0-based provider column, null without columns) and ``numbers`` (the
+    distinct pairs of a row's provider and its provider number).
     """
     split = CELL_SPLIT.replace("\\", "\\\\")
     id_test = " OR ".join(f"instr(_H[i], '{m}') > 0" for m in ID_COLUMN_MARKERS)
@@ -158,6 +161,15 @@ def parse_sql(lines: str = "lines") -> str:
         f"CASE WHEN size(_C) > 0 THEN greatest(array_position(transform(_C,"
         f" n -> lower(n) RLIKE '{PROVIDER_COLUMN_PATTERN}'), true), 1) - 1 END"
     )
+    # Provider numbers are not kept as a column; rows after the last kept one are the footer.
+    numbers = _let(
+        f"named_struct('p', _K2[CAST({provider} AS INT)], 'u', CAST(array_position(_H, '{NUMBER_COLUMN}') AS INT) - 1)",
+        "_V",
+        "transform(filter(sequence(0, size(_R1)), i -> i < size(_R1) AND _R0[i][_V.u] IS NOT NULL"
+        " AND exists(_K2, k -> k != _V.p AND _R1[i][k] IS NOT NULL)),"
+        " i -> named_struct('provider', _R1[i][_V.p], 'number', _R0[i][_V.u]))",
+    )
+    numbers = f"CASE WHEN size(_C) > 0 AND array_contains(_H, '{NUMBER_COLUMN}') THEN array_distinct({numbers}) ELSE array() END"
     result = _let(
         "transform(_K2, j -> _H[_K1[j]])",
         "_C",
@@ -165,7 +177,7 @@ def parse_sql(lines: str = "lines") -> str:
         " 'header', CASE WHEN _B.hl IS NOT NULL THEN _H END, 'columns', _C,"
         " 'rows', transform(array_distinct(transform(_R2, r -> to_json(transform(_K2, j -> r[j])))),"
         " k -> from_json(k, 'array<string>')),"
-        f" 'provider_idx', CAST({provider} AS INT))",
+        f" 'provider_idx', CAST({provider} AS INT), 'numbers', {numbers})",
     )
     body = _let(keep2, "_K2", result)
     body = _let(non_empty, "_R2", body)
