@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from statgrid.operators.ordering import global_index
 from statgrid.session import shared_dir
@@ -145,37 +146,47 @@ def request_key() -> Column:
     return F.struct(*REQUEST_KEY)
 
 
+def next_after(events: DataFrame, ttl_days: int) -> DataFrame:
+    """For each event the first of its key more than ``ttl_days`` later: ``event_id, next`` (``ts, event_id``).
+
+    Events and the moments at which each would expire are lined up in time, a
+    day of a key at a time, so that a key with very many events is no one
+    task's work; the first events of later days then fill in.
+    """
+    event = F.struct("ts", "event_id")
+    marks = events.select("key", "ts", event.alias("event"), F.lit(None).cast("bigint").alias("asks")).unionByName(
+        events.select("key", (F.col("ts") + F.expr(f"INTERVAL {ttl_days} DAYS")).alias("ts"), F.lit(None).cast("struct<ts:timestamp,event_id:bigint>").alias("event"), F.col("event_id").alias("asks"))
+    ).withColumn("day", F.to_date("ts"))
+    days = marks.groupBy("key", "day").agg(F.min("event").alias("first"))
+    later = Window.partitionBy("key").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("key", "day", F.last("first", ignorenulls=True).over(later).alias("later"))
+    # Going back in time, the last event met is the next one; those at the very moment of expiry come after it.
+    back = Window.partitionBy("key", "day").orderBy(F.col("ts").desc(), F.col("asks").desc_nulls_last(), F.col("event.event_id").desc())
+    seen = marks.withColumn("seen", F.last("event", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0)))
+    return seen.where("asks IS NOT NULL").join(days, ["key", "day"]).select(F.col("asks").alias("event_id"), F.coalesce("seen", "later").alias("next")).where(
+        "next IS NOT NULL"
+    )
+
+
 def cache_misses(events: DataFrame, ttl_days: int = CACHE_TTL_DAYS) -> DataFrame:
-    """The events that create cache entries, per request key, under a fixed time-to-live.
+    """The events that create cache entries, per request key, under a fixed time-to-live: ``key, m`` (``ts, event_id``).
 
     The first event of a key is a miss; the next miss is the first event more
-    than ``ttl_days`` after the previous miss.  Misses are found a generation
-    at a time: each round joins the one current miss per key (a small frontier)
-    back to the events and takes the earliest event past its expiry.  Rounds
-    are bounded by the time span of the log divided by the time-to-live, and
-    each round's frontier is checkpointed so lineage stays short.
+    than ``ttl_days`` after the previous miss.  Where each event would lead is
+    found once.  Each round then follows twice as many steps as the one before,
+    so the rounds grow with the logarithm of the longest chain of misses.
     """
     shared_dir(events.sparkSession)
-    ev = events.select(request_key().alias("key"), "ts", "event_id").checkpoint()
-    first = ev.groupBy("key").agg(F.min(F.struct("ts", "event_id")).alias("m")).checkpoint()
-    found = [first]
-    frontier = first
+    ev = events.select(request_key().alias("key"), F.col("ts").cast("timestamp").alias("ts"), "event_id").checkpoint()
+    found = ev.groupBy("key").agg(F.min(F.struct("ts", "event_id"))["event_id"].alias("event_id")).select("event_id").checkpoint()
+    steps = next_after(ev, ttl_days).select("event_id", F.col("next.event_id").alias("to")).checkpoint()
     while True:
-        nxt = (
-            ev.join(frontier, "key")
-            .where(F.col("ts") > F.col("m.ts") + F.expr(f"INTERVAL {ttl_days} DAYS"))
-            .groupBy("key")
-            .agg(F.min(F.struct("ts", "event_id")).alias("m"))
-            .checkpoint()
-        )
-        if nxt.isEmpty():
+        further = found.join(steps, "event_id").select(F.col("to").alias("event_id")).checkpoint()
+        if further.isEmpty():
             break
-        found.append(nxt)
-        frontier = nxt
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+        found = found.union(further)
+        steps = steps.join(steps.toDF("to", "then"), "to").select("event_id", F.col("then").alias("to")).checkpoint()
+    return ev.join(found, "event_id", "left_semi").select("key", F.struct("ts", "event_id").alias("m"))
 
 
 def classify_hits(events: DataFrame, misses: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ catalogue vocabulary go through blocked equi-joins (``operators.match``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -283,16 +285,10 @@ def typo_matches(qs: DataFrame, providers: DataFrame, k: int = MAX_TYPO_DISTANCE
         "query",
         "ukprn",
         "provider_name",
-        F.transform(
-            runs,
-            lambda r: F.struct(
-                F.when(F.levenshtein(r, F.col("_p"), k) >= 0, F.levenshtein(r, F.col("_p"), k)).otherwise(k + 1).alias("d"),
-                r.alias("m"),
-            ),
-        ).alias("_s"),
+        F.filter(F.transform(runs, lambda r: F.struct(F.levenshtein(r, F.col("_p"), k).alias("d"), r.alias("m"))), lambda s: s["d"] >= 0).alias("_s"),
     ).where(F.size("_s") > 0)
     best = F.array_min(F.transform("_s", lambda s: s["d"]))
-    scored = scored.withColumn("distance", best).where(F.col("distance") <= k)
+    scored = scored.withColumn("distance", best)
     first = F.filter("_s", lambda s: s["d"] == F.col("distance"))[0]["m"]
     return scored.select(
         "query",
@@ -341,16 +337,41 @@ def _question_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions(spark, data_dir).select("query", expand_synonyms(kw).alias("k")).checkpoint()
 
 
+def once_per_content(qs: DataFrame, content: Column, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search once for all questions of the same ``content`` (text) and give each of them the result.
+
+    ``search`` gets one question for each content, named by it in ``query``.
+    """
+    shared_dir(qs.sparkSession)
+    qs = qs.withColumn("_content", content).checkpoint()
+    found = search(qs.drop("query").withColumnRenamed("_content", "query").dropDuplicates(["query"]))
+    return qs.select("query", "_content").join(found.withColumnRenamed("query", "_content"), "_content").drop("_content")
+
+
+def keyword_content() -> Column:
+    """The keywords ``k`` of a question as one text, whatever their order."""
+    return F.to_json(F.struct(F.array_sort("k").alias("k")))
+
+
 def rank_titles(spark: SparkSession, data_dir: str, qk: DataFrame, k: int) -> DataFrame:
     """Top ``k`` catalogue titles per question of ``qk`` (``query``, keyword array ``k``) by keyword overlap.
 
+    Questions with the same keywords are ranked once.  Returns ``query, rank,
+    title, score, match_percentage, years``.
+    """
+    cat = ingest.catalogue(spark, data_dir).select("file_name", "title", "academic_year", "keywords_title", "keywords_columns")
+    return once_per_content(qk, keyword_content(), lambda sets: ranked_titles(cat, sets, k))
+
+
+def ranked_titles(cat: DataFrame, qk: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` titles of the catalogue ``cat`` per question of ``qk``.
+
     Keyword containment is decided once on the two vocabularies (question
     words and catalogue words) by an n-gram-blocked join; questions are then
     joined to files through the matching pairs.  Titles with no match score
     0.5, so only the first ``k`` titles by name can fill the ranking besides
-    the matched ones.  Returns ``query, rank, title, score, match_percentage, years``.
+    the matched ones.
     """
-    cat = ingest.catalogue(spark, data_dir).select("file_name", "title", "academic_year", "keywords_title", "keywords_columns")
     # Files of one title mostly share one keyword set; scoring each distinct
     # (title, keyword set) once gives the same best-file score per title.
     sigs = cat.select("title", F.array_sort(F.array_distinct(F.concat("keywords_title", "keywords_columns"))).alias("kws")).distinct()
@@ -376,7 +397,7 @@ def rank_titles(spark: SparkSession, data_dir: str, qk: DataFrame, k: int) -> Da
     cand = cand.select("query", "title", pct.alias("match_percentage"), score.alias("score"))
     w = Window.partitionBy("query").orderBy(F.col("score").desc(), "title")
     ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.join(F.broadcast(titles), "title").select("query", "rank", "title", "score", "match_percentage", "years")
+    return ranked.join(titles, "title").select("query", "rank", "title", "score", "match_percentage", "years")
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,7 +494,12 @@ def file_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def filename_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fallback search: top five files per question by keywords found in the file name."""
     cat = ingest.catalogue(spark, data_dir).select("file_name", F.lower("file_name").alias("fl"))
-    qk = _question_keywords(spark, data_dir)
+    found = once_per_content(_question_keywords(spark, data_dir), keyword_content(), lambda sets: ranked_file_names(cat, sets))
+    return found.select("query", "rank", "file_name", "score", "match_percentage")
+
+
+def ranked_file_names(cat: DataFrame, qk: DataFrame) -> DataFrame:
+    """The files whose lower-cased names ``fl`` hold most of a question's keywords, five per question of ``qk``."""
     n = qk.select("query", F.size("k").alias("n"))
     words = qk.select("query", F.explode("k").alias("qk"))
     qv = words.select("qk").distinct()
@@ -505,6 +531,13 @@ def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:
     are dropped before the join.
     """
     cat = ingest.catalogue(spark, data_dir).select("file_name", "title", "columns")
+    terms = F.array_join(F.array_sort(_terms(F.col("query"))), " ")
+    found = once_per_content(questions(spark, data_dir).select("query"), terms, lambda texts: ranked_by_cosine(cat, texts))
+    return found.select("query", "rank", "file_name", "cosine")
+
+
+def ranked_by_cosine(cat: DataFrame, qs: DataFrame) -> DataFrame:
+    """The five files of ``cat`` nearest to each question of ``qs``."""
     doc_terms = cat.select(
         "file_name",
         F.explode(F.concat(_terms(F.col("title")), F.flatten(F.transform("columns", _terms)))).alias("t"),
@@ -514,11 +547,10 @@ def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:
     idf = tf.groupBy("t").agg(F.count(F.lit(1)).alias("df")).select("t", F.ln(n_docs / F.col("df")).alias("idf"))
     dw = tf.join(idf, "t").select("file_name", "t", (F.col("tf") * F.col("idf")).alias("w")).where(F.col("w") > 0)
     dnorm = dw.groupBy("file_name").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("dn"))
-    qs = questions(spark, data_dir)
     qtf = qs.select("query", F.explode(_terms(F.col("query"))).alias("t")).groupBy("query", "t").agg(
         F.count(F.lit(1)).alias("tf")
     )
-    qw = qtf.join(F.broadcast(idf), "t").select("query", "t", (F.col("tf") * F.col("idf")).alias("w")).where(
+    qw = qtf.join(idf, "t").select("query", "t", (F.col("tf") * F.col("idf")).alias("w")).where(
         F.col("w") > 0
     )
     qnorm = qw.groupBy("query").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("qn"))
@@ -526,7 +558,7 @@ def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("w") * F.col("dwt")).alias("dot")
     )
     # Rounded so that equal documents tie exactly whatever order the sums ran in.
-    cos = dots.join(qnorm, "query").join(F.broadcast(dnorm), "file_name").select(
+    cos = dots.join(qnorm, "query").join(dnorm, "file_name").select(
         "query", "file_name", F.round(F.col("dot") / (F.col("qn") * F.col("dn")), 12).alias("cosine")
     ).where(F.col("cosine") > 0)
     w = Window.partitionBy("query").orderBy(F.col("cosine").desc(), "file_name")

@@ -42,6 +42,21 @@ def test_cache_hit_classification_matches_brute_force(spark):
     assert got == _brute_hits(events)
 
 
+def test_a_long_chain_of_misses(spark):
+    start = dt.datetime(2024, 9, 1)
+    # One key: an event every ten hours, some at the same moment; an entry lives a day, to the moment.
+    events = [("a", start + dt.timedelta(hours=10 * (k // 2) if k % 10 < 2 else 12 * k), k) for k in range(600)]
+    frame = [(q, 5, 3, None, ts, eid) for q, ts, eid in events]
+    df = spark.createDataFrame(frame, "query string, max_matches int, preview_rows int, mission_group string, ts timestamp, event_id long")
+    got = sorted(r.m.event_id for r in cache_misses(df, ttl_days=1).collect())
+    want, last = [], None
+    for _, ts, eid in sorted(events, key=lambda e: (e[1], e[2])):
+        if last is None or ts > last + dt.timedelta(days=1):
+            want.append(eid)
+            last = ts
+    assert got == sorted(want) and len(want) > 150
+
+
 def test_feedback_level(spark):
     df = spark.createDataFrame([(" very  helpful ",), ("NOT HELPFUL",), ("meh",), (None,), ("Somewhat\tHelpful",)], "f string")
     got = [r.l for r in df.select(feedback_level(F.col("f")).alias("l")).collect()]
