@@ -84,15 +84,16 @@ def plain(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(_PLAIN[data]))
 
 
-def paragraphs(found: Words) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+def paragraphs(found: Words, joined: bool = False) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """The words of all stretches; for each its place in ``found``, its line in all texts and the number of its stretch.
 
-    Words where two stretches of a line overlap are there twice.
+    A stretch stays within a line or, with ``joined``, within lines that no
+    empty one parts.  Words where two stretches overlap are there twice.
     """
     feeds = np.concatenate([[0], np.cumsum(found.data == 10)])
     line = feeds[found.start]
     new = np.ones(len(line), dtype=bool)
-    new[1:] = (line[1:] != line[:-1]) | (found.text[1:] != found.text[:-1])
+    new[1:] = (line[1:] - line[:-1] > joined) | (found.text[1:] != found.text[:-1])
     first = np.flatnonzero(new)
     size, step = np.diff(np.append(first, len(line))), STRETCH - OVERLAP
     count = 1 + np.maximum(0, -(-(size - STRETCH) // step))
@@ -171,11 +172,16 @@ def train(ordinary: list[str], seed: int = 0) -> Classifier:
 
 
 def ordinary_paragraphs(docs: DataFrame) -> list[str]:
-    """The first line of at most ``SAMPLE`` documents, the first by a hash of their text, without licence notices."""
-    line = F.substring(F.substring_index("text", "\n", 1), 1, 400)
-    ids = docs.select(F.xxhash64("text").alias("hash"), line.alias("line")).where("line != ''")
-    rows = ids.orderBy("hash", "line").limit(SAMPLE).collect()
-    return [r["line"] for r in rows if not likest(r["line"])[1] >= CONFIRMED]
+    """Some words from anywhere in at most ``SAMPLE`` documents, chosen by a hash of their text, without licence notices."""
+    docs = docs.select(F.col("text").cast("string")).where("text != ''")
+    few = max(1, docs.count() // (2 * SAMPLE))  # so that what tasks send doesn't grow with their number
+    texts = docs.withColumn("hash", F.xxhash64("text")).where(F.pmod("hash", F.lit(few)) == 0)
+    lines = texts.select("hash", F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "").alias("lines")).where(F.size("lines") > 0)
+    spread = F.pmod(F.xxhash64("hash"), F.lit(1 << 30))
+    words_ = lines.select("hash", F.split(F.get("lines", (spread % F.size("lines")).cast("int")), " ").alias("words"), spread.alias("spread"))
+    window = F.slice("words", (F.col("spread") % F.size("words") + 1).cast("int"), F.lit(STRETCH))
+    rows = words_.select("hash", F.array_join(window, " ").alias("part")).orderBy("hash", "part").limit(SAMPLE).toLocalIterator()
+    return [r["part"] for r in rows if r["part"] and not likest(r["part"])[1] >= CONFIRMED]
 
 
 def _pairs(text: str) -> set[tuple[str, str]]:
@@ -213,16 +219,18 @@ _NOTICE_WORDS = words(plain(pa.array([n for notices in NOTICES.values() for n in
 _PAIR_KEYS = distinct(features(_NOTICE_WORDS, _NOTICE_WORDS.text)[1][len(_NOTICE_WORDS.key) :])
 
 
-def narrowed(found: Words, line: np.ndarray, stretch: np.ndarray, raw: np.ndarray) -> np.ndarray:
+def narrowed(found: Words, line: np.ndarray, stretch: np.ndarray, raw: np.ndarray, joined: bool = False) -> np.ndarray:
     """Which words to read: where a stretch of a longer line holds a notice, only the notice's own.
 
-    Else the many words around it would hide it from the classifier.
+    Else the many words around it would hide it from the classifier.  With
+    ``joined``, only notices that a line break parts are read, as the lines are
+    also read one by one.
     """
-    keep = np.ones(len(stretch), dtype=bool)
+    keep = np.full(len(stretch), not joined)
     first = np.flatnonzero(np.diff(stretch, prepend=-1))
     last = np.append(first[1:], len(stretch)) - 1
     more = (line[first[1:]] == line[first[:-1]]) & (found.text[first[1:]] == found.text[first[:-1]])
-    long = np.append(more, False) | np.append(False, more)
+    long = line[first] < line[last] if joined else np.append(more, False) | np.append(False, more)
     at = np.flatnonzero(long[stretch[:-1]] & (stretch[1:] == stretch[:-1]))
     at = at[np.isin(mix(found.key[at] * np.uint64(3) + found.key[at + 1]), _PAIR_KEYS)]
     for k in np.flatnonzero(np.bincount(stretch[at], minlength=len(first)) > 1).tolist():
@@ -231,7 +239,8 @@ def narrowed(found: Words, line: np.ndarray, stretch: np.ndarray, raw: np.ndarra
         family, share = likest(passage)
         if share >= CONFIRMED:
             low, high = _span(passage, family)
-            keep[a : a + low] = keep[a + high + 1 : b + 1] = False
+            keep[a : b + 1] = False
+            keep[a + low : a + high + 1] = not joined or line[a + low] < line[a + high]
     return keep
 
 
@@ -244,7 +253,7 @@ def _once(rows: list[tuple], spans: list[tuple[int, int]]) -> list[tuple]:
         if taken.isdisjoint(place):
             taken.update(place)
             kept.append(k)
-    return [rows[k] for k in sorted(kept)]
+    return [rows[k] for k in sorted(kept, key=lambda k: spans[k])]
 
 
 def license_notices(docs: DataFrame, model: Classifier) -> DataFrame:
@@ -265,26 +274,26 @@ def license_notices(docs: DataFrame, model: Classifier) -> DataFrame:
             if not len(found.key):
                 continue
             raw, _ = text_bytes(batch.column("text"))
-            found, at, line, stretch = paragraphs(found)
-            keep = narrowed(found, line, stretch, raw)
-            found = Words(found.data, *(x[keep] for x in found[1:]))
-            at, line, stretch = at[keep], line[keep], stretch[keep]
-            chance = scores(model, found, stretch)
-            first = np.searchsorted(stretch, np.arange(len(chance)))
-            last = np.append(first[1:], len(stretch)) - 1
             rows, spans = [], []
-            for k in np.flatnonzero((chance[:, 0] < 0.5) & (last > first)).tolist():  # one word is no notice
-                a, b = first[k], last[k]
-                notice = bytes(raw[found.start[a] : found.end[b]]).decode("utf-8", "replace")
-                best = 1 + int(chance[k, 1:].argmax())
-                family, share = likest(notice, model.families[best])
-                low, high = _span(notice, family)
-                spans.append((int(at[a]) + low, int(at[a]) + high))
-                sure = float(chance[k, best])
-                if sure < model.least or share < CONFIRMED:
-                    family, sure = UNKNOWN, float(1 - chance[k, 0])
-                text = int(found.text[a])
-                rows.append((text, int(line[a]), family, sure, share, notice))
+            for joined in (False, True):
+                part, at, line, stretch = paragraphs(found, joined)
+                keep = narrowed(part, line, stretch, raw, joined)
+                part = Words(part.data, *(x[keep] for x in part[1:]))
+                at, line, stretch = at[keep], line[keep], np.cumsum(np.diff(stretch[keep], prepend=-1) > 0) - 1
+                chance = scores(model, part, stretch)
+                first = np.searchsorted(stretch, np.arange(len(chance)))
+                last = np.append(first[1:], len(stretch)) - 1
+                for k in np.flatnonzero((chance[:, 0] < 0.5) & (last > first)).tolist():  # one word is no notice
+                    a, b = first[k], last[k]
+                    notice = bytes(raw[part.start[a] : part.end[b]]).decode("utf-8", "replace")
+                    best = 1 + int(chance[k, 1:].argmax())
+                    family, share = likest(notice, model.families[best])
+                    low, high = _span(notice, family)
+                    spans.append((int(at[a]) + low, int(at[a]) + high))
+                    sure = float(chance[k, best])
+                    if sure < model.least or share < CONFIRMED:
+                        family, sure = UNKNOWN, float(1 - chance[k, 0])
+                    rows.append((int(part.text[a]), int(line[a]), family, sure, share, notice))
             if rows := _once(rows, spans):
                 text, lines, family, sure, share, notice = zip(*rows)
                 feeds_before = np.concatenate([[0], np.cumsum(raw == 10)])[text_bytes(batch.column("text"))[1][list(text)]]

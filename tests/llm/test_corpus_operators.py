@@ -222,6 +222,26 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.line, r.family) for r in got} == {(0, 0, "mit"), (1, 2, "apache"), (2, 0, "unknown")}
 
 
+def test_license_notices_broken_over_lines(spark):
+    model = license_scan.train([" ".join(random.Random(k).choices(VOCABULARY, k=9)) for k in range(200)])
+    notices = {
+        "apache": "Licensed under the Apache License, Version 2.0",
+        "gpl": "This program is free software; you can redistribute it under the terms of the GNU General Public License",
+        "mpl": "This file is subject to the terms of the Mozilla Public License, v. 2.0",
+    }
+    texts, want = [], []
+    for family, notice in notices.items():
+        parts = notice.split()
+        for k in range(1, len(parts)):
+            texts.append("kada lofe\n\n# " + " ".join(parts[:k]) + "\n# " + " ".join(parts[k:]) + "\nmigu nehi")
+            want.append(family)
+    got = license_scan.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    found = {}
+    for r in got:
+        found.setdefault(r.doc_id, set()).add(r.family)
+    assert [found.get(k) for k in range(len(texts))] == [{f} for f in want]
+
+
 def test_license_notice_anywhere_in_a_long_line(spark):
     model = license_scan.train([" ".join(random.Random(k).choices(VOCABULARY, k=9)) for k in range(200)])
     filler = random.Random(1).choices(VOCABULARY, k=150)
