@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from statgrid.functions.text import keyword_terms
+from statgrid.functions.text import academic_year_label, keyword_terms
 from statgrid.session import fresh_subdir
 from statgrid.sources import raw_files as rf
 from statgrid.sources.tables import read_table
@@ -284,6 +284,51 @@ def untitled_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return found
 
 
+# ---------------------------------------------------------------- years of undated files
+
+UNKNOWN_YEAR = "Unknown"
+
+
+def found_years(cat: DataFrame, cells: DataFrame) -> DataFrame:
+    """An academic year for every catalogue entry without one, by three ways in this order.
+
+    ``date_year``: the year, August to July, of the latest calendar date among
+    the file's ``cells``; ``column_year``: the latest year in its column names;
+    ``sister_year``: the year of all dated files with the same title and columns,
+    if there are two or more and they agree.
+    """
+    undated = cat.where(F.col("academic_year") == UNKNOWN_YEAR).select("file_name", "title", "columns")
+    day = F.when(F.col("value_str").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("value_str").try_cast("date"))
+    # Seven months earlier, an academic year is a calendar year.
+    dates = cells.join(undated.select("file_name"), "file_name", "left_semi").groupBy("file_name").agg(
+        academic_year_label(F.year(F.add_months(F.max(day), -7))).alias("date_year")
+    )
+    sisters = cat.where((F.col("academic_year") != UNKNOWN_YEAR) & (F.size("columns") > 0)).groupBy("title", "columns").agg(
+        F.count(F.lit(1)).alias("n"), F.min("academic_year").alias("sister_year"), F.max("academic_year").alias("latest")
+    ).where("n > 1 AND sister_year = latest").drop("n", "latest")
+    in_columns = F.flatten(F.transform("columns", lambda c: F.regexp_extract_all(c, F.lit("20[0-9]{2}/[0-9]{2}"), 0)))
+    return undated.join(dates, "file_name", "left").join(sisters, ["title", "columns"], "left").withColumn(
+        "column_year", F.array_max(in_columns)
+    ).select(
+        "file_name", "title", "date_year", "column_year", "sister_year",
+        F.coalesce("date_year", "column_year", "sister_year", F.lit(UNKNOWN_YEAR)).alias("academic_year"),
+    )
+
+
+def undated_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give undated catalogue entries an academic year and write the whole catalogue with these filled in."""
+    out = out_dir or fresh_subdir(spark, "dated")
+    cat = catalogue(spark, data_dir)
+    found_years(cat, cells(spark, data_dir, extra=())).write.mode("overwrite").parquet(f"{out}/found")
+    found = spark.read.parquet(f"{out}/found")
+    full = cat.join(found.select("file_name", F.col("academic_year").alias("_y")), "file_name", "left")
+    full = full.withColumn("academic_year", F.coalesce("_y", "academic_year"))
+    full.withColumn("start_year", F.substring_index("academic_year", "/", 1).try_cast("int")).select(cat.columns).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/catalogue")
+    return found
+
+
 # ---------------------------------------------------------------- corrections by later uploads
 
 def corrections_of(raw: DataFrame, cells: DataFrame) -> DataFrame:

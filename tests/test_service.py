@@ -2,12 +2,14 @@
 
 import datetime as dt
 import fnmatch
+import json
+import random
 
 from pyspark.sql import functions as F
 
 from statgrid.plans.questions import glob_regex, search_by_pattern
 from statgrid.plans.series import group_trend, level_chart
-from statgrid.plans.service import quality_of
+from statgrid.plans.service import changed_uploads, coverage_of, overtaken, quality_of
 
 
 def test_file_patterns_match_like_shell_patterns(spark):
@@ -84,3 +86,66 @@ def test_level_tables_are_read_in_both_layouts(spark, tmp_path):
     }
     rejected = {r.table_id: r.missing for r in spark.read.parquet(f"{tmp_path}/rejected").collect()}
     assert rejected == {"bad": ["Level of study"], "none": ["Level of study", "Academic Year", "Number"]}
+
+
+def test_demand_meets_published_figures(spark):
+    day = lambda d: dt.datetime(2024, 9, d)
+    asked = [
+        (1, "Staff at Zed College in 2019/20", 7, day(1)),
+        (2, "Staff at Zed College in 2019/20", 7, day(3)),
+        (3, "Zed College and The Abe University from 2019 to 2020", 8, day(2)),
+        (4, "Zed College", 9, day(4)),
+        (5, "staff in 2019/20", 9, day(5)),
+    ]
+    events = spark.createDataFrame(asked, "event_id long, query string, session_id long, ts timestamp")
+    providers = spark.createDataFrame([("The Abe University", None), ("Zed College", None), ("Unasked Institute", "Rye")], "provider_name string, city string")
+    cells = spark.createDataFrame(
+        [
+            ("the zed college ", 2019, "Staff", 1.0), ("Zed College", 2019, "Staff", 2.0), ("Zed College", 2019, "Pay", 3.0),
+            ("Zed College", 2020, "Pay", None), ("Zed College", None, "Estates", 1.0), ("Abe University", 2020, "Pay", 0.0), (None, 2020, "Pay", 1.0),
+        ],
+        "provider string, start_year int, title string, value_num double",
+    )
+    assert {tuple(r) for r in coverage_of(events, providers, cells).collect()} == {
+        ("Zed College", 2019, 3, 2, day(3), 2),
+        ("Zed College", 2020, 1, 1, day(2), 0),
+        ("The Abe University", 2019, 1, 1, day(2), 0),
+        ("The Abe University", 2020, 1, 1, day(2), 1),
+    }
+
+
+def test_stale_answers_match_a_plain_search(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 3, 1)
+    moment = lambda: start + dt.timedelta(days=rng.randrange(90), hours=rng.choice([0, 0, 7]))
+    tables = [(t, y) for t in ("Pay", "Staff") for y in ("2019/20", "2020/21")]
+    uploads = [(*rng.choice(tables), moment()) for _ in range(60)] + [("Pay", None, start)]
+    entries = []
+    for i in range(80):
+        groups = [{"title": t, "academic_years": rng.choices(["2019/20", "2020/21", None], k=2)} for t in rng.choices(["Pay", "Staff", "None such"], k=2)]
+        entries.append((f"k{i % 50}", start + dt.timedelta(days=i), "q", json.dumps({"grouped_datasets": groups}), rng.choice([None, moment()])))
+    # Made up for the test: answers that are cut short, hold no list or aren't objects.
+    entries += [("bad", start + dt.timedelta(days=i), "q", text, moment()) for i, text in enumerate(['{"grouped_datasets": [{"title": "Pay"', "{}", "[]", "", '{"grouped_datasets": null}'])]
+    want = set()
+    for key, cached, query, result, read in entries:
+        try:
+            groups = json.loads(result)["grouped_datasets"] or []
+        except (ValueError, KeyError, TypeError):
+            groups = []
+        shown = {(g["title"], y) for g in groups for y in g["academic_years"] if y}
+        hits = [at for t, y, at in uploads if (t, y) in shown and cached < at <= cached + dt.timedelta(days=30)]
+        since = min(hits, default=None)
+        want.add((key, cached, query, len(hits), since, bool(since and read and read > since)))
+    got = overtaken(
+        spark.createDataFrame(entries, "cache_key string, cached_at timestamp, query string, result string, last_accessed timestamp"),
+        spark.createDataFrame(uploads, "title string, academic_year string, uploaded_at timestamp"),
+    ).collect()
+    assert len(got) == len(entries) and {tuple(r) for r in got} == want
+
+
+def test_repeated_uploads_change_nothing(spark):
+    body = lambda n: f"Title:,Table 1 - Staff\n,Academic year,2020/21\n\nHE provider,Home\nA,{n}\n"
+    rows = [(4, "f.csv", 1, body(1)), (1, "f.csv", 2, body(1)), (2, "f.csv", 2, body(2)), (3, "f.csv", 5, body(1)), (5, "g.csv", 3, body(1))]
+    raw = spark.createDataFrame([(i, n, dt.datetime(2024, 1, d), b) for i, n, d, b in rows], "file_id long, file_name string, uploaded_at timestamp, body string")
+    got = sorted((r.title, r.academic_year, r.uploaded_at.day) for r in changed_uploads(raw).collect())
+    assert got == [("Staff", "2020/21", d) for d in (1, 2, 3, 5)]
