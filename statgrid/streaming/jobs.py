@@ -113,71 +113,64 @@ def stream_feedback_windows(spark: SparkSession, data_dir: str, out_dir: str | N
     return _latest(spark, f"{out}/updates", ["window_start", "level"])
 
 
+def _span(batch_id: int) -> int:
+    """How many batches, up to and with this one, the folder of a batch holds: the largest power of two in its number."""
+    return (batch_id + 1) & -(batch_id + 1)
+
+
+def live_batches(last: int) -> list[int]:
+    """The folders that together hold every batch up to ``last`` once, newest first; as many as its number has binary ones."""
+    found = []
+    while last >= 0:
+        found.append(last)
+        last -= _span(last)
+    return found
+
+
+def _last_batch(spark: SparkSession, table: str) -> int:
+    """Greatest batch id that has a folder below ``table``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table)
+    folders = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return max(int(f.getPath().getName().removeprefix("batch_id=")) for f in folders)
+
+
 def stream_cache_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per request key: requests, first and last time and distinct sessions, upserted per micro-batch.
 
     Repeated event ids are removed by the stream's own de-duplication state
-    (no row is dropped for lateness, so that state is not watermarked).  Each
-    micro-batch aggregates its events per key, adds the sessions not seen
-    before (anti join with the key-session table written by earlier
-    batches) and writes the new version of every changed key; the keyed table
-    is the latest version per key.  Everything a batch writes lives under its
-    batch id and reads only earlier batches, so a replayed batch rewrites the
-    same rows.
+    (no row is dropped for lateness, so that state is not watermarked).  The
+    keyed table has one row per key and session, so a key that everybody asks
+    for is spread over many rows.  Each micro-batch writes its changed keys to
+    its own folder, merged with the folders just before it in the manner of a
+    binary counter: after ``n`` batches at most ``log2(n) + 1`` folders count,
+    and each row has been rewritten at most ``log2(n)`` times.  Which folders
+    count follows from the batch id alone, and a batch reads only folders of
+    earlier batches, so one that is replayed after a failure writes the same rows
+    again.  Folders merged into later ones stay on disk unread.
     """
-    out = out_dir or fresh_subdir(spark, "cache-counters")
+    table = f"{out_dir or fresh_subdir(spark, 'cache-counters')}/counters"
     keys = ["query", "max_matches", "preview_rows", "mission_group"]
     ev = table_stream(spark, data_dir, "query_log").dropDuplicates(["event_id"])
 
-    def earlier(name: str, batch_id: int):
-        rows = _written(spark, f"{out}/{name}")
-        return None if rows is None else rows.where(F.col("batch_id") < batch_id).drop("batch_id")
+    def folders(batches: list[int]) -> DataFrame:
+        return spark.read.parquet(*[f"{table}/batch_id={b}" for b in batches])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(request_key().alias("key"), "ts", "session_id")
-        part = b.groupBy("key").agg(
-            F.count(F.lit(1)).alias("n_requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-        )
-        pairs = b.select("key", "session_id").distinct()
-        seen = earlier("sessions", batch_id)
-        if seen is not None:
-            pairs = pairs.join(seen, ["key", "session_id"], "left_anti")
-        pairs.write.mode("overwrite").parquet(f"{out}/sessions/batch_id={batch_id}")
-        new_sessions = spark.read.parquet(f"{out}/sessions/batch_id={batch_id}").groupBy("key").agg(
-            F.count(F.lit(1)).alias("new_sessions")
-        )
-        part = part.join(new_sessions, "key", "left")
-        prev = earlier("counters", batch_id)
-        if prev is not None:
-            w = Window.partitionBy("key").orderBy(F.col("version").desc())
-            prev = prev.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "version")
-            part = part.join(prev.withColumnsRenamed({c: "p_" + c for c in prev.columns if c != "key"}), "key", "left")
-        else:
-            part = part.select(
-                "*",
-                *[F.lit(None).cast(t).alias("p_" + c) for c, t in
-                  (("n_requests", "bigint"), ("first_ts", "timestamp"), ("last_ts", "timestamp"), ("sessions", "bigint"))],
-            )
-        upd = part.select(
-            "key",
-            (F.col("n_requests") + F.coalesce("p_n_requests", F.lit(0))).alias("n_requests"),
-            F.least("first_ts", "p_first_ts").alias("first_ts"),
-            F.greatest("last_ts", "p_last_ts").alias("last_ts"),
-            (F.coalesce("new_sessions", F.lit(0)) + F.coalesce("p_sessions", F.lit(0))).alias("sessions"),
-            F.lit(batch_id).alias("version"),
-        )
-        upd.write.mode("overwrite").parquet(f"{out}/counters/batch_id={batch_id}")
-
-    run(ev.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
-    c = spark.read.parquet(f"{out}/counters")
-    w = Window.partitionBy("key").orderBy(F.col("version").desc())
-    c = c.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    return c.select(
-        *[F.col("key." + k).alias(k) for k in keys],
-        F.col("n_requests").cast("bigint").alias("n_requests"),
-        "first_ts",
-        "last_ts",
-        F.col("sessions").cast("bigint").alias("sessions"),
+        rows = batch.select(*keys, "session_id", F.lit(1).cast("long").alias("n_requests"), F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
+        before = [b for b in live_batches(batch_id - 1) if b > batch_id - _span(batch_id)]
+        if before:
+            rows = rows.unionByName(folders(before))
+        rows.groupBy(*keys, "session_id").agg(
+            F.sum("n_requests").alias("n_requests"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        ).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    run(ev.writeStream.foreachBatch(per_batch), f"{table.removesuffix('/counters')}/_checkpoint")
+    return folders(live_batches(_last_batch(spark, table))).groupBy(*keys).agg(
+        F.sum("n_requests").alias("n_requests"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count_distinct("session_id").alias("sessions"),
     )
 
 
