@@ -31,7 +31,8 @@ class PartEncoder:
     (``split``), and gives the ids of new parts (``part_ids``).
     """
 
-    def __init__(self) -> None:
+    def __init__(self, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
         self.forget()
 
     def split(self, texts: pa.Array) -> Words:
@@ -73,7 +74,7 @@ class PartEncoder:
         new = np.ones(len(keys), dtype=bool)
         new[1:] = keys[1:] != keys[:-1]
         distinct, one = keys[new], order[new]
-        if len(self.keys) + len(distinct) > REMEMBERED:
+        if len(self.keys) + len(distinct) > self.remembered:
             self.forget()
         at = np.minimum(np.searchsorted(self.keys, distinct), max(0, len(self.keys) - 1))
         unknown = self.keys[at] != distinct if len(self.keys) else np.ones(len(distinct), dtype=bool)
@@ -101,8 +102,8 @@ class WordEncoder(PartEncoder):
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``.
     """
 
-    def __init__(self, path: str):
-        super().__init__()
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        super().__init__(remembered)
         self.tokenizer = Tokenizer.from_file(path)
 
     def split(self, texts: pa.Array) -> Words:
@@ -133,9 +134,9 @@ def split_marks(found: Words) -> Words:
 
 
 @cache
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> WordEncoder:
     """One encoder for each Python worker, so that its tasks share what was learnt."""
-    return WordEncoder(path)
+    return WordEncoder(path, remembered)
 
 
 #: Ids of a column ``ids`` are little-endian numbers of so many bytes.

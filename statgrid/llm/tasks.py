@@ -16,15 +16,15 @@ SLICE_BYTES = 1 << 22
 SLICE_ROWS = 4096
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that what a task holds at a time stays bounded."""
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that what a task holds at a time stays bounded: ``size`` bytes of ``text``, or one longer text."""
     for batch in batches:
         lengths = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths)
         first = 0
         while first < batch.num_rows:
             before = ends[first - 1] if first else 0
-            last = int(np.searchsorted(ends, before + SLICE_BYTES, side="right"))
+            last = int(np.searchsorted(ends, before + size, side="right"))
             last = min(max(last, first + 1), first + SLICE_ROWS, batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
