@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from statgrid.functions.text import lit_array
 from statgrid.plans import ingest
+from statgrid.plans.questions import topic_of
 from statgrid.sources.tables import read_table
 
 #: Beginnings of words by which questions ask for a subject and tables show it.
@@ -22,6 +24,16 @@ SUBJECTS = {
     "students": "student|enrol|entrant|learner|headcount",
     "undergraduate": "undergrad|bachelor|first degree",
 }
+#: The subjects of tables that answer each kind of data request.
+REQUESTED = {
+    "student_enrollment": ("students",),
+    "student_demographics": ("domicile", "students"),
+    "graduation_rates": ("students",),
+    "staff_data": ("staff",),
+    "research_data": ("finance",),
+}
+#: A question that names no subject and no kind of data is about people in general.
+GENERAL = ("staff", "students")
 #: A subject in a table's title counts in full, one that only its columns show by half.
 COLUMN_WEIGHT = 0.5
 TOP_TITLES = 5
@@ -33,6 +45,15 @@ def subjects_in(text: Column) -> Column:
     return F.array_compact(F.array(*[F.when(low.rlike(rf"(?<![a-z])(?:{words})"), name) for name, words in SUBJECTS.items()]))
 
 
+def asked_subjects(query: Column) -> Column:
+    """The subjects that a question names and those of its data request, in alphabetical order; never empty."""
+    topic, request = topic_of(query), F.array().cast("array<string>")
+    for kind, subjects in REQUESTED.items():
+        request = F.when(topic == kind, lit_array(subjects)).otherwise(request)
+    asked = F.array_union(subjects_in(query), request)
+    return F.array_sort(F.when(F.size(asked) > 0, asked).otherwise(lit_array(GENERAL)))
+
+
 def rank_by_subject(questions: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The best titles for each distinct list of subjects asked for.
 
@@ -62,5 +83,5 @@ def rank_by_subject(questions: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def intent_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five titles that best show the subjects each logged question asks for."""
-    questions = read_table(spark, data_dir, "query_log").select("query").distinct().withColumn("asked", subjects_in(F.col("query")))
+    questions = read_table(spark, data_dir, "query_log").select("query").distinct().withColumn("asked", asked_subjects(F.col("query")))
     return questions.join(rank_by_subject(questions, ingest.catalogue(spark, data_dir)), "asked").drop("asked")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statgrid.functions.text import json_object
-from statgrid.plans.intents import rank_by_subject, subjects_in
+from statgrid.plans.intents import asked_subjects, intent_search, rank_by_subject, subjects_in
 from statgrid.plans.questions import years_of
 from statgrid.plans.records import current_of
 from statgrid.session import chosen_shared_dir
@@ -48,6 +48,26 @@ def test_latest_submission_counts(spark):
     assert got == {(2016, None): (3, None, 3.0, None, 3), (2017, "s"): (4, 1, 4.0, 1, 1), (None, "s"): (5, 2, 5.0, 1, 1)}
 
 
+def test_data_requests_count_as_subjects(spark):
+    want = {
+        "gender at Zed College": ["domicile", "students"],
+        "research at Zed College": ["finance"],
+        "pay of lecturers": ["pay", "staff"],
+        "phd fees": ["finance", "postgraduate", "students"],
+        "Zed College in 2019": ["staff", "students"],
+        "": ["staff", "students"],
+    }
+    got = spark.createDataFrame([(q,) for q in want], "query string").select("query", asked_subjects(F.col("query")).alias("s")).collect()
+    assert {r.query: r.s for r in got} == want
+
+
+def test_questions_get_titles_if_any_table_shows_their_subjects(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    questions = spark.read.parquet(f"{data}/query_log.parquet").select("query").distinct()
+    without = questions.join(intent_search(spark, data), "query", "left_anti").select(asked_subjects(F.col("query")).alias("s")).distinct()
+    assert [r.s for r in without.collect()] == [["estates"]]  # the sample has no such table
+
+
 @pytest.mark.parametrize(
     "query, years, start, end",
     [
