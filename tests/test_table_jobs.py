@@ -47,7 +47,7 @@ def data(spark, tmp_path_factory):
         ),
         "query_log": (
             [("Pay at zed college", "heritage group "), ("Pay at zed college", "heritage group "), ("staff", "Heritage Group"), ("staff", "None such"), ("staff", None),
-             ("pay at Zed Colege, zed colege", None)],
+             ("pay at Zed Colege, zed colege", None), ("Pay from 2019 to 2021", None)],
             "query string, mission_group string",
         ),
     }
@@ -65,6 +65,7 @@ def plain(value):
 
 EXPECTED = {
     datasets.file_for_year: {(ENROL, Y18, "e18.csv", 1), (ENROL, Y19, "e19.csv", 2), (HOMES, Y19, "a19.csv", 1)},
+    datasets.catalogue_year_filter: {("start", "e18.csv", Y18), ("both", "e18.csv", Y18), ("both", "e19.csv", Y19), ("both", "e19b.csv", Y19), ("both", "a19.csv", Y19)},
     datasets.schema_drift_check: {
         ("e18.csv", ENROL, (), (), False, True), ("e19.csv", ENROL, (), ("Rest of world",), False, True), ("a19.csv", HOMES, (), (), False, True),
         ("e19b.csv", ENROL, ("Home", "Total"), ("Home 2018/19", "a/b"), False, False), ("u.csv", ENROL, ("Total",), ("Paid on",), False, False),
@@ -151,6 +152,7 @@ EXPECTED = {
     series.chart_rules: {(ENROL, "line", False, False, False, False), (HOMES, "bar", True, False, False, False)},
     merge.index_join: {(ENROL, Y19, 1, ZED, ZED, True), (ENROL, Y19, 2, None, ABE, False), (ENROL, Y19, 3, ABE, None, False)},
     merge.common_keys: {(ENROL, 4, ("HE provider",), ("HE provider",)), (HOMES, 1, ("HE provider", "Parental home", "Total"), ("HE provider",))},
+    questions.missing_years: {("Pay from 2019 to 2021", 3, ("2020/21", "2021/22"))},
     questions.mission_group_expand: {
         ("Pay at zed college", "heritage group ", ("The abe university", "Unlisted", ZED)), ("staff", "Heritage Group", ("The abe university", "Unlisted", ZED)), ("staff", "None such", ()),
     },
@@ -192,6 +194,27 @@ def test_charts_hold_zero_for_missing_numbers(spark, data):
     assert got == {"Home": (labels, [5, 3, 7], 3), "Total": (labels, [20, 3, 0], 3), "Rest of world": (labels, [0, 3, 1], 3)}
 
 
+def test_grouped_numbers_beside_the_strict_reading(spark, data):
+    got = {r.value_str: (r.parsed, r.strict, r.grouped) for r in datasets.grouped_number_parse(spark, data).collect()}
+    assert got["1,000"] == (1000, None, True) and got["20"] == (20, 20, False) and got[".."] == (None, None, False)
+
+
+def test_details_of_a_group_of_titles(spark):
+    cat = spark.createDataFrame(
+        [("a", "Staff by PAY band", "2016/17", 2016), ("b", "Pay", "2019/20", 2019), ("c", "Pay band", "2020/21", 2020), ("d", "Pay band", "Unknown", None), ("e", "Estates", Y18, 2018)],
+        "file_name string, title string, academic_year string, start_year int",
+    )
+    cells = spark.createDataFrame([(f, 1, None, "Total", "1", 1.0) for f in "abcde"], "file_name string, row_no int, provider string, column_name string, value_str string, value_num double")
+    got = datasets.dataset_details_of(cat, cells, "pay band", 2016, 2019).collect()
+    assert {tuple(r) for r in got} == {("a", "2016/17", 1, None, "Total", "1", 1.0), ("b", "2019/20", 1, None, "Total", "1", 1.0)}
+
+
+def test_headers_are_tidied_for_display(spark):
+    names = ["HE provider", "he PROVIDER", "", "total  #METADATA:{\"a\": {}} paid", "x#METADATA:cut", "#METADATA:{}"]
+    got = spark.createDataFrame([(names,)], "h array<string>").select(datasets.tidy_header("h").alias("t")).first().t
+    assert got == ["He Provider", "Total   Paid", "X"]
+
+
 def test_matrix_of_pairs_with_few_common_rows(spark, data):
     got = {r.title: plain(tuple(r)[1:]) for r in series.matrix_stats(spark, data).collect()}
     r = abs(np.corrcoef([0, 5, 5, 3], [10, 5, 20, 3])[0, 1])  # home and total; home and the rest of the world give -1, the third pair nothing
