@@ -8,13 +8,15 @@ map-side de-duplication) and then aggregates.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from statgrid.operators.ordering import global_index
-from statgrid.session import shared_dir
+from statgrid.session import fresh_subdir, shared_dir
 from statgrid.sources.tables import distinct_by_key, read_table
 
 QUERY_TEXT_LIMIT = 500
@@ -23,6 +25,8 @@ FEEDBACK_LEVELS = ("Very Helpful", "Somewhat Helpful", "Not Helpful")
 CACHE_TTL_DAYS = 30
 # Reference time of the cache expiry report.
 EXPIRY_REFERENCE = _dt.datetime(2025, 9, 1, tzinfo=_dt.timezone.utc)
+#: A request key with more events than this is spread over tasks by day instead of being read in order by one.
+BUSY_EVENTS = 1_000_000
 # Timing logs before this instant form the first log of the merge, the rest the second.
 MERGE_SPLIT = _dt.datetime(2025, 3, 1, tzinfo=_dt.timezone.utc)
 
@@ -146,6 +150,17 @@ def request_key() -> Column:
     return F.struct(*REQUEST_KEY)
 
 
+def request_mark() -> Column:
+    """128 bits that stand for a request, so that its text needn't be moved or sorted."""
+    key = F.to_json(request_key())
+    return F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit("request"), key).alias("b"))
+
+
+def marked(events: DataFrame) -> DataFrame:
+    """What the cache needs to know of each event: ``key, ts, event_id``."""
+    return events.select(request_mark().alias("key"), F.col("ts").cast("timestamp").alias("ts"), "event_id")
+
+
 def next_after(events: DataFrame, ttl_days: int) -> DataFrame:
     """For each event the first of its key more than ``ttl_days`` later: ``event_id, next`` (``ts, event_id``).
 
@@ -172,12 +187,20 @@ def cache_misses(events: DataFrame, ttl_days: int = CACHE_TTL_DAYS) -> DataFrame
     """The events that create cache entries, per request key, under a fixed time-to-live: ``key, m`` (``ts, event_id``).
 
     The first event of a key is a miss; the next miss is the first event more
-    than ``ttl_days`` after the previous miss.  Where each event would lead is
-    found once.  Each round then follows twice as many steps as the one before,
-    so the rounds grow with the logarithm of the longest chain of misses.
+    than ``ttl_days`` after the previous miss.  ``events`` holds each id once.
+    """
+    return _misses(marked(events), ttl_days)
+
+
+def _misses(ev: DataFrame, ttl_days: int) -> DataFrame:
+    """The misses among marked events.
+
+    Where each event would lead is found once.  Each round then follows twice as
+    many steps as the one before, so the rounds grow with the logarithm of the
+    longest chain of misses.
     """
-    shared_dir(events.sparkSession)
-    ev = events.select(request_key().alias("key"), F.col("ts").cast("timestamp").alias("ts"), "event_id").checkpoint()
+    shared_dir(ev.sparkSession)
+    ev = ev.checkpoint()
     found = ev.groupBy("key").agg(F.min(F.struct("ts", "event_id"))["event_id"].alias("event_id")).select("event_id").checkpoint()
     steps = next_after(ev, ttl_days).select("event_id", F.col("next.event_id").alias("to")).checkpoint()
     while True:
@@ -191,17 +214,58 @@ def cache_misses(events: DataFrame, ttl_days: int = CACHE_TTL_DAYS) -> DataFrame
 
 def classify_hits(events: DataFrame, misses: DataFrame) -> DataFrame:
     """Each event's serving miss: the latest miss of its key at or before it (a bounded list per key)."""
+    return _served(marked(events), misses)
+
+
+def _served(ev: DataFrame, misses: DataFrame) -> DataFrame:
     per_key = misses.groupBy("key").agg(F.array_sort(F.collect_list("m")).alias("ms"))
-    e = events.select(request_key().alias("key"), "ts", "event_id").join(per_key, "key")
     me = F.struct(F.col("ts"), F.col("event_id"))
     served = F.element_at(F.filter("ms", lambda m: m <= me), -1)["event_id"]
-    return e.select("event_id", (served != F.col("event_id")).alias("is_hit"), served.alias("served_by"))
+    return ev.join(per_key, "key").select("event_id", (served != F.col("event_id")).alias("is_hit"), served.alias("served_by"))
+
+
+def cache_hits(events: DataFrame, ttl_days: int = CACHE_TTL_DAYS, busy_events: int = BUSY_EVENTS) -> DataFrame:
+    """``event_id, is_hit, served_by`` of every event under a cache filled on misses; an id may be repeated in ``events``.
+
+    Each key's events are sorted in time and read in one go, which moves every
+    event once.  Only keys with more than ``busy_events`` events, which would
+    keep one task busy, are followed by ``cache_misses`` instead.
+    """
+    spark, ttl = events.sparkSession, ttl_days * 86_400_000_000
+    path = fresh_subdir(spark, "cache-events")
+    marked(events).write.parquet(path)
+    ev = spark.read.parquet(path)
+    # At most one key for every ``busy_events`` events, so these are few.
+    busy = F.broadcast(ev.groupBy("key").count().where(F.col("count") > busy_events).select("key").checkpoint())
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = expires = miss = before = None
+        for batch in batches:
+            ids, served = [], []
+            for a, b, at, event in zip(*(c.to_pylist() for c in batch.columns)):
+                if (a, b) != key:
+                    key, expires, miss, before = (a, b), at + ttl, event, None
+                elif at > expires:
+                    expires, miss = at + ttl, event
+                if event != before:  # a retry follows its event
+                    ids.append(event)
+                    served.append(miss)
+                before = event
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(served, pa.int64())], ["event_id", "served_by"])
+
+    order = ["a", "b", "at", "event_id"]
+    rest = ev.join(busy, "key", "left_anti").select("key.a", "key.b", F.unix_micros("ts").alias("at"), "event_id")
+    rest = rest.repartition("a", "b").sortWithinPartitions(*order).mapInArrow(follow, "event_id long, served_by long")
+    rest = rest.select("event_id", (F.col("served_by") != F.col("event_id")).alias("is_hit"), "served_by")
+    if busy.isEmpty():
+        return rest
+    many = distinct_by_key(ev.join(busy, "key", "left_semi"), "event_id")
+    return rest.unionByName(_served(many, _misses(many, ttl_days)))
 
 
 def cache_hit_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache hit or miss of every logged request under a 30-day cache filled on misses."""
-    ev = query_events(spark, data_dir)
-    return classify_hits(ev, cache_misses(ev))
+    return cache_hits(read_table(spark, data_dir, "query_log"))
 
 
 def cache_key_of(query: Column, max_matches: Column, preview_rows: Column, group: Column) -> Column:

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from statgrid.functions.text import keyword_terms
-from statgrid.plans.logs import cache_misses, classify_hits, feedback_level
+from statgrid.plans.logs import cache_hits, cache_misses, classify_hits, feedback_level
 from statgrid.plans.questions import typo_matches, years_of
 
 
@@ -285,3 +285,17 @@ def test_result_check_matches_python(spark):
     got = {r.feedback_id: (r.valid_json, r.missing, r.n_years, r.data_type) for r in check_results(df).collect()}
     want = {i: _check_python(v) for i, v in enumerate(results)}
     assert got == want
+
+
+def test_every_request_is_classified_once_by_both_ways(spark):
+    start = dt.datetime(2024, 9, 1)
+    # Made-up requests: "a" is asked most; every fifth is retried under its own id.
+    events = [("aaab"[k % 4], start + dt.timedelta(hours=31 * k % 5000), k) for k in range(300)]
+    rows = [(q, 5, 3, None, ts, eid) for q, ts, eid in events + events[::5]]
+    df = spark.createDataFrame(rows, "query string, max_matches int, preview_rows int, mission_group string, ts timestamp, event_id long")
+    want = sorted((eid, *hit) for eid, hit in _brute_hits(events).items())
+    for busy in (1000, 150, 0):
+        assert sorted(map(tuple, cache_hits(df, busy_events=busy).collect())) == want
+    # Each request is sorted once, by a mark of fixed size instead of its text.
+    plan = cache_hits(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "query" not in plan
