@@ -8,12 +8,12 @@ from pyspark.sql.window import Window
 
 from statgrid.functions.text import json_object
 from statgrid.plans import ingest
-from statgrid.plans.logs import CACHE_TTL_DAYS, cache_misses, cache_rows, classify_hits, feedback_level, feedback_rows, query_events
+from statgrid.plans.logs import CACHE_TTL_DAYS, cache_hits, cache_rows, feedback_level, feedback_rows, query_events
 from statgrid.plans.questions import institution_mentions_of, topic_of, years_of
 from statgrid.plans.register import plain_name
 from statgrid.session import shared_dir
 from statgrid.sources import raw_files as rf
-from statgrid.sources.tables import read_table
+from statgrid.sources.tables import distinct_by_key, read_table
 
 DAY = 86_400_000_000  # microseconds
 
@@ -26,13 +26,13 @@ def utc_month(seconds: Column) -> Column:
 def quality_of(events: DataFrame, feedback: DataFrame) -> DataFrame:
     """Requests, cache hits, fresh answer times and ratings per month and kind of question.
 
-    ``events`` and ``feedback`` hold each id once.  Whether a request is a hit
-    depends on the whole log before it, so hits are found before months are cut.
+    ``feedback`` holds each id once; ``events`` may repeat them.  Whether a
+    request is a hit depends on the whole log before it, so hits are found before
+    months are cut.  Texts are read where they lie: only their kind is moved.
     """
-    hits = classify_hits(events, cache_misses(events)).select("event_id", "is_hit")
-    asked = events.join(hits, "event_id").groupBy(
-        utc_month(F.unix_seconds("ts")).alias("month"), topic_of(F.col("query")).alias("category")
-    ).agg(
+    hits = cache_hits(events).select("event_id", "is_hit")
+    kinds = events.select("event_id", utc_month(F.unix_seconds("ts")).alias("month"), topic_of(F.col("query")).alias("category"), "duration_ms")
+    asked = distinct_by_key(kinds, "event_id").join(hits, "event_id").groupBy("month", "category").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if("is_hit").alias("n_hits"),
         F.avg(F.when(~F.col("is_hit"), F.col("duration_ms"))).alias("mean_fresh_ms"),
@@ -56,7 +56,7 @@ def quality_of(events: DataFrame, feedback: DataFrame) -> DataFrame:
 
 def answer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month and kind of question how the service did."""
-    return quality_of(query_events(spark, data_dir), feedback_rows(spark, data_dir))
+    return quality_of(read_table(spark, data_dir, "query_log"), feedback_rows(spark, data_dir))
 
 
 # ---------------------------------------------------------------- what users ask for
