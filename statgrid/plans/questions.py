@@ -363,12 +363,35 @@ def rank_titles(spark: SparkSession, data_dir: str, qk: DataFrame, k: int) -> Da
     return once_per_content(qk, keyword_content(), lambda sets: ranked_titles(cat, sets, k))
 
 
+def best_alike(words: DataFrame, things: DataFrame, k: int) -> DataFrame:
+    """The things that may be among a question's best ``k``, with the most of its words that they hold at once.
+
+    ``words``: ``query, n, qk``, each pair once; ``things``: ``name`` and ``held``, the
+    sorted question words of one of its keyword sets.  Things that hold the same
+    are scored as one, and a question keeps the best ``k`` of these groups, the
+    first name deciding ties: each has a thing that comes before all those of the
+    groups left out.
+    """
+    shared_dir(words.sparkSession)
+    alike = things.groupBy("name").agg(F.array_sort(F.collect_set("held")).alias("sets"))
+    alike = alike.withColumn("_i", F.row_number().over(Window.partitionBy("sets").orderBy("name"))).where(F.col("_i") <= k)
+    alike = alike.groupBy("sets").agg(F.array_sort(F.collect_list("name")).alias("names")).withColumn("group", F.col("names")[0]).checkpoint()
+    sets = alike.select("group", F.explode("sets").alias("held")).withColumn("set", F.to_json("held"))
+    held = sets.select("set", "held").dropDuplicates(["set"]).select("set", F.explode("held").alias("qk"))
+    hits = words.join(held, "qk").groupBy("query", "set").agg(F.count(F.lit(1)).cast("int").alias("matched"), F.first("n").alias("n"))
+    hits = hits.join(sets.select("set", "group"), "set").groupBy("query", "group").agg(F.max("matched").alias("matched"), F.first("n").alias("n"))
+    order = Window.partitionBy("query").orderBy(_score(F.col("matched"), F.col("n"))[0].desc(), "group")
+    hits = hits.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
+    return hits.join(alike.select("group", "names"), "group").select("query", F.explode("names").alias("name"), "matched")
+
+
 def ranked_titles(cat: DataFrame, qk: DataFrame, k: int) -> DataFrame:
     """Top ``k`` titles of the catalogue ``cat`` per question of ``qk``.
 
     Keyword containment is decided once on the two vocabularies (question
-    words and catalogue words) by an n-gram-blocked join; questions are then
-    joined to files through the matching pairs.  Titles with no match score
+    words and catalogue words) by an n-gram-blocked join.  Tables that hold the
+    same question words score alike for every question, so of these only the
+    first ``k`` titles by name meet the questions.  Titles with no match score
     0.5, so only the first ``k`` titles by name can fill the ranking besides
     the matched ones.
     """
@@ -377,16 +400,14 @@ def ranked_titles(cat: DataFrame, qk: DataFrame, k: int) -> DataFrame:
     sigs = cat.select("title", F.array_sort(F.array_distinct(F.concat("keywords_title", "keywords_columns"))).alias("kws")).distinct()
     fkw = sigs.select("title", "kws", F.explode("kws").alias("fk"))
     n = qk.select("query", F.size("k").alias("n"))
-    words = qk.select("query", F.explode("k").alias("qk"))
+    words = qk.select("query", F.size("k").alias("n"), F.explode(F.array_distinct("k")).alias("qk"))
     qv = words.select("qk").distinct()
     fv = fkw.select("fk").distinct()
     match = contains_pairs(qv, "qk", fv, "fk").select("qk", "fk").unionByName(
         contains_pairs(fv, "fk", qv, "qk").select("qk", "fk")
     ).distinct()
-    hits = words.join(match, "qk").join(fkw, "fk").groupBy("query", "title", "kws").agg(
-        F.count_distinct("qk").alias("matched")
-    )
-    best = hits.join(n, "query").groupBy("query", "title").agg(F.max("matched").alias("matched"), F.first("n").alias("n"))
+    held = fkw.join(match, "fk").groupBy("title", "kws").agg(F.array_sort(F.collect_set("qk")).alias("held"))
+    best = best_alike(words, held.select("held", F.col("title").alias("name")), k).withColumnRenamed("name", "title").join(n, "query")
     titles = cat.groupBy("title").agg(F.sort_array(F.collect_set("academic_year")).alias("years"))
     first_titles = titles.orderBy("title").limit(k).select("title")
     filler = n.join(F.broadcast(first_titles), how="cross").withColumn("matched", F.lit(0))
@@ -501,10 +522,11 @@ def filename_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_file_names(cat: DataFrame, qk: DataFrame) -> DataFrame:
     """The files whose lower-cased names ``fl`` hold most of a question's keywords, five per question of ``qk``."""
     n = qk.select("query", F.size("k").alias("n"))
-    words = qk.select("query", F.explode("k").alias("qk"))
+    words = qk.select("query", F.size("k").alias("n"), F.explode(F.array_distinct("k")).alias("qk"))
     qv = words.select("qk").distinct()
     match = contains_pairs(cat, "fl", qv, "qk").select("file_name", "qk")
-    hits = words.join(match, "qk").groupBy("query", "file_name").agg(F.count_distinct("qk").alias("matched"))
+    held = match.groupBy("file_name").agg(F.array_sort(F.collect_set("qk")).alias("held"))
+    hits = best_alike(words, held.select("held", F.col("file_name").alias("name")), TOP_K).select("query", F.col("name").alias("file_name"), "matched")
     first_files = cat.select("file_name").orderBy("file_name").limit(TOP_K)
     filler = n.join(F.broadcast(first_files), how="cross").withColumn("matched", F.lit(0)).select(
         "query", "file_name", "matched"

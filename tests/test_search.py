@@ -3,6 +3,7 @@
 import math
 
 from statgrid.plans import ingest, questions
+from statgrid.plans.questions import best_alike
 
 
 def _score(matched, n):
@@ -141,3 +142,13 @@ def test_catalogue_keywords_match_python(spark, data_root):
     for c in ingest.catalogue(spark, f"{data_root}/sf0.001").collect():
         assert c.keywords_title == list(dict.fromkeys(words(c.title, True)))
         assert c.keywords_columns == list(dict.fromkeys(w for col in c.columns for w in words(col, False)))
+
+
+def test_tables_alike_meet_a_question_once(spark):
+    words = spark.createDataFrame([("q", 2, "pay"), ("q", 2, "staff"), ("r", 1, "pay")], "query string, n int, qk string")
+    things = [(f"a{i:02}", ["pay"]) for i in range(40)] + [(f"b{i:02}", ["pay", "staff"]) for i in range(40)]
+    things += [("b00", ["pay"]), ("c", ["staff"])]
+    found = best_alike(words, spark.createDataFrame(things, "name string, held array<string>"), 2).collect()
+    # Of 40 tables that hold the same words only the first two can be among a question's best two.
+    got = {(r["query"], r["name"], r.matched) for r in found}
+    assert {("q", "b00", 2), ("q", "b01", 2), ("r", "a00", 1), ("r", "a01", 1)} <= got and len(found) == len(got) <= 8
