@@ -3,7 +3,7 @@
 import math
 
 from statgrid.plans import ingest, questions
-from statgrid.plans.questions import best_alike
+from statgrid.plans.questions import best_alike, ranked_by_cosine
 
 
 def _score(matched, n):
@@ -152,3 +152,11 @@ def test_tables_alike_meet_a_question_once(spark):
     # Of 40 tables that hold the same words only the first two can be among a question's best two.
     got = {(r["query"], r["name"], r.matched) for r in found}
     assert {("q", "b00", 2), ("q", "b01", 2), ("r", "a00", 1), ("r", "a01", 1)} <= got and len(found) == len(got) <= 8
+
+
+def test_files_with_equal_terms_rank_by_name(spark):
+    files = [(f"f{i}", "Staff pay", ["Total"]) for i in range(7)] + [("e", "Pay of staff", ["total"]), ("g", "Student homes", ["Total"]), ("h", "Pay staff", ["Total"])]
+    cat = spark.createDataFrame(files, "file_name string, title string, columns array<string>")
+    got = ranked_by_cosine(cat, spark.createDataFrame([("pay staff",), ("homes",)], "query string")).collect()
+    assert [r.file_name for r in sorted(got, key=lambda r: r["rank"]) if r["query"] == "pay staff"] == ["f0", "f1", "f2", "f3", "f4"]
+    assert [(r["rank"], r.file_name) for r in got if r["query"] == "homes"] == [(1, "g")]
