@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from statgrid.functions.text import lit_array
 from statgrid.plans import ingest
 from statgrid.plans.questions import topic_of
+from statgrid.session import checkpointed
 from statgrid.sources.tables import read_table
 
 #: Beginnings of words by which questions ask for a subject and tables show it.
@@ -47,11 +48,11 @@ def subjects_in(text: Column) -> Column:
 
 def asked_subjects(query: Column) -> Column:
     """The subjects that a question names and those of its data request, in alphabetical order; never empty."""
-    topic, request = topic_of(query), F.array().cast("array<string>")
-    for kind, subjects in REQUESTED.items():
-        request = F.when(topic == kind, lit_array(subjects)).otherwise(request)
-    asked = F.array_union(subjects_in(query), request)
-    return F.array_sort(F.when(F.size(asked) > 0, asked).otherwise(lit_array(GENERAL)))
+    requested = F.create_map(*[part for kind, subjects in REQUESTED.items() for part in (F.lit(kind), lit_array(subjects))])
+    request = F.coalesce(F.try_element_at(requested, topic_of(query)), F.array().cast("array<string>"))
+    # Bound once: each further mention would search the question again.
+    bound = F.array(F.array_union(subjects_in(query), request))
+    return F.transform(bound, lambda asked: F.array_sort(F.when(F.size(asked) > 0, asked).otherwise(lit_array(GENERAL))))[0]
 
 
 def rank_by_subject(questions: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -65,6 +66,7 @@ def rank_by_subject(questions: DataFrame, catalogue: DataFrame) -> DataFrame:
     files = catalogue.select(
         "file_name", "title", "academic_year", subjects_in(F.col("title")).alias("named"), subjects_in(F.concat_ws(" | ", "columns")).alias("held")
     )
+    files = checkpointed(files)
     sizes = files.groupBy("title").agg(F.count(F.lit(1)).alias("n_files"), F.sort_array(F.collect_set("academic_year")).alias("years"))
     shown = files.select(
         "title", F.explode(F.array_union("named", "held")).alias("subject"), "named"
@@ -84,4 +86,5 @@ def rank_by_subject(questions: DataFrame, catalogue: DataFrame) -> DataFrame:
 def intent_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five titles that best show the subjects each logged question asks for."""
     questions = read_table(spark, data_dir, "query_log").select("query").distinct().withColumn("asked", asked_subjects(F.col("query")))
+    questions = checkpointed(questions)
     return questions.join(rank_by_subject(questions, ingest.catalogue(spark, data_dir)), "asked").drop("asked")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statgrid.functions.text import json_object
 from statgrid.plans.intents import asked_subjects, intent_search, rank_by_subject, subjects_in
-from statgrid.plans.questions import years_of
+from statgrid.plans.questions import topic_of, years_of
 from statgrid.plans.records import current_of
 from statgrid.session import chosen_shared_dir
 
@@ -92,3 +92,8 @@ def test_shared_folder_is_needed_on_a_cluster():
     assert chosen_shared_dir("hdfs://shared/", "yarn") == "hdfs://shared"
     with pytest.raises(RuntimeError):
         chosen_shared_dir(None, "spark://host:7077")
+
+
+def test_each_question_is_searched_once_for_its_kind_of_data(spark):
+    searches = lambda column: str(column).count("instr(")
+    assert 0 < searches(asked_subjects(F.col("query"))) == searches(topic_of(F.col("query")))
