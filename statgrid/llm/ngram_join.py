@@ -86,7 +86,8 @@ def _prefixes(marks: DataFrame, percent: int) -> DataFrame:
     grams = marks.select("set_key", F.explode("head").alias("gram")).where(F.col("gram") < SCREENED)
     # An n-gram with one set key at both ends belongs to one set, however many documents have that set.
     own = grams.groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last")).where("set_key = last")
-    own = own.groupBy("set_key").agg(F.count(F.lit(1)).alias("own"))
+    # Written first, so that what was shuffled to count them is gone before the sets are.
+    own = saved(own.groupBy("set_key").agg(F.count(F.lit(1)).alias("own")), "own-ngrams")
     left = (
         marks.join(own, "set_key", "left")
         .where(F.coalesce("own", F.lit(0)) <= _allowed(percent))
