@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statgrid.llm.subwords import encoder
-from statgrid.llm.tasks import saved, slices
+from statgrid.llm.subwords import encoder, encoder_slices
+from statgrid.llm.tasks import saved
 from statgrid.sources.tables import read_table
 
 #: Pieces that one task packs together.
@@ -36,7 +36,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFra
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in encoder_slices(batches):
             ids, bounds = encoder(tokenizer).encode(batch.column("text"), end_id)
             counts = np.diff(bounds)
             parts = -(-counts // length)

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -302,6 +303,15 @@ def test_attention_slopes_and_causality():
     assert np.allclose(language_model.forward(v, before)["o"][:, :10], language_model.forward(v, changed)["o"][:, :10])
 
 
+def test_encoders_get_small_slices(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    texts = ["kada lofe " * 20_000] * 20 + [None, "migu " * 600_000, ""]
+    got = list(subwords.encoder_slices([pa.record_batch([pa.array(texts)], ["text"])]))
+    assert [t for batch in got for t in batch.column("text").to_pylist()] == texts
+    assert all(sum(len(t or "") for t in batch.column("text").to_pylist()) <= 1 << 20 or texts[21] in batch.column("text").to_pylist() for batch in got)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.duplicate_groups(none).count() == exact_dedup.without_copies(none).count() == 0
