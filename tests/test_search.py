@@ -2,8 +2,10 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from statgrid.plans import ingest, questions
-from statgrid.plans.questions import best_alike, ranked_by_cosine
+from statgrid.plans.questions import best_alike, keyword_content, once_per_content, ranked_by_cosine
 
 
 def _score(matched, n):
@@ -160,3 +162,17 @@ def test_files_with_equal_terms_rank_by_name(spark):
     got = ranked_by_cosine(cat, spark.createDataFrame([("pay staff",), ("homes",)], "query string")).collect()
     assert [r.file_name for r in sorted(got, key=lambda r: r["rank"]) if r["query"] == "pay staff"] == ["f0", "f1", "f2", "f3", "f4"]
     assert [(r["rank"], r.file_name) for r in got if r["query"] == "homes"] == [(1, "g")]
+
+
+def test_a_search_reads_distinct_contents_from_a_kept_table(spark):
+    qs = spark.createDataFrame([("a", ["pay"]), ("b", ["pay"]), ("c", ["staff"])], "query string, k array<string>")
+    plans = []
+
+    def search(sets):
+        plans.append(sets._jdf.queryExecution().optimizedPlan().toString())
+        return sets.select("query", F.col("k")[0].alias("word"))
+
+    got = once_per_content(qs, keyword_content(), search)
+    assert sorted(map(tuple, got.collect())) == [("a", "pay"), ("b", "pay"), ("c", "staff")]
+    # Else every join of the search sorts all questions again, and a task holds all these sorts at once.
+    assert "Aggregate" not in plans[0] and "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
