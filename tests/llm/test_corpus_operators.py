@@ -303,6 +303,14 @@ def test_attention_slopes_and_causality():
     assert np.allclose(language_model.forward(v, before)["o"][:, :10], language_model.forward(v, changed)["o"][:, :10])
 
 
+def test_softmax_of_very_large_and_small_rows():
+    rows = np.array([[0, 1, 2], [500, 501, 502], [-500, -499, -498], [-1e9, 0, 1]], dtype=np.float32)
+    some = np.exp([0, 1, 2]) / np.exp([0, 1, 2]).sum()
+    for part in ([0, 1, 2, 3], [0, 2, 3], [2]):
+        want = np.array([some, some, some, [0, *np.exp([0, 1]) / np.exp([0, 1]).sum()]])[part]
+        assert np.allclose(language_model._softmax(rows[part].copy()), want, atol=1e-6)
+
+
 def test_encoders_get_small_slices(monkeypatch):
     monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
     texts = ["kada lofe " * 20_000] * 20 + [None, "migu " * 600_000, ""]
