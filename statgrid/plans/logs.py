Gather timing entries once in timing_log_merge

Symptom: timing_log_merge moved 970 MB through shuffles for 0.07 GB of input (2.6 million events).
Evidence: The log was deduplicated and grouped by question again for each half, for the numbering of each half and for the count of the first log's entries; the plan had 24 exchanges.
Fix: Both logs are grouped in one pass that keeps them apart. The entries are written once, and the numbering, the count and the result read them from there. timing_log_rollup shares this code.
Effect: at 1 GB of input CPU 1429 -> 845 s, shuffle 9.86 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.25 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6468 -> 3143 s, shuffle 59.80 -> 24.16 GB, spill 0.00 -> 0.00 GB, read 13.91 -> 6.98 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1287 -> 836 s, shuffle 9.04 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.15 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from statgrid.operators.ordering import global_index
-from statgrid.session import fresh_subdir, shared_dir
+from statgrid.session import fresh_subdir, shared_dir, written
 from statgrid.sources.tables import distinct_by_key, read_table
 
 QUERY_TEXT_LIMIT = 500
@@ -41,34 +41,35 @@ def entry_text(query: Column) -> Column:
     return F.when(F.char_length(query) > QUERY_TEXT_LIMIT, F.concat(F.substring(query, 1, QUERY_TEXT_LIMIT), F.lit("..."))).otherwise(query)
 
 
-def timing_entries(events: DataFrame) -> DataFrame:
+def timing_entries(events: DataFrame, *log: str) -> DataFrame:
     """Timing entries of ``events``: durations per (question, mission group, match count), numbered.
 
     The entry id is the rank of the entry's first event by (ts, event_id),
     computed with the distributed global index over those narrow keys.  An entry's durations are one
     output value, so they are gathered per entry as the layout requires.
+    Where ``events`` holds several logs, told apart by the columns ``log``, each
+    has entries of its own, numbered after those of the logs before it.
     """
+    key = [*log, "query_text", "mission_group", "match_count"]
     e = events.select(
-        entry_text(F.col("query")).alias("query_text"), "mission_group", "match_count", "ts", "event_id", "duration_ms"
-    )
-    g = e.groupBy("query_text", "mission_group", "match_count").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "event_id", "duration_ms"))).alias("_d"),
-        F.min(F.struct("ts", "event_id")).alias("_first"),
+        *log, entry_text(F.col("query")).alias("query_text"), "mission_group", "match_count", "ts", "event_id", "duration_ms"
     )
+    g = e.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("ts", "event_id", "duration_ms"))).alias("_d"))
     g = g.select(
-        "query_text",
-        "mission_group",
-        "match_count",
-        "_first",
+        *key,
+        F.struct(F.col("_d")[0]["ts"].alias("ts"), F.col("_d")[0]["event_id"].alias("event_id")).alias("_first"),
         F.transform("_d", lambda s: s["duration_ms"]).alias("durations_ms"),
+    )
+    # Both the numbering and the result read the entries, so they are gathered once and written.
+    g = written(g, "timing-entries")
+    return g.join(global_index(g.select(*log, "_first"), [*log, "_first"], "id"), [*log, "_first"]).select(
+        "id",
+        *key,
+        "durations_ms",
         F.transform(
-            "_d", lambda s: F.round(s["duration_ms"].cast("decimal(20,0)") / F.lit(1000).cast("decimal(20,0)"), 2).cast("double")
+            "durations_ms", lambda ms: F.round(ms.cast("decimal(20,0)") / F.lit(1000).cast("decimal(20,0)"), 2).cast("double")
         ).alias("durations_sec"),
     )
-    firsts = e.groupBy("query_text", "mission_group", "match_count").agg(F.min(F.struct("ts", "event_id")).alias("_first"))
-    return g.join(global_index(firsts.select("_first"), ["_first"], "id"), "_first").select(
-        "id", "query_text", "mission_group", "match_count", "durations_ms", "durations_sec"
-    )
 
 
 def timing_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +79,18 @@ def timing_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timing_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a second timing log after a first one and renumber; equal keys are never combined."""
-    ev = query_events(spark, data_dir)
     split = F.lit(MERGE_SPLIT).cast("timestamp")
-    first = timing_entries(ev.where(F.col("ts") < split))
-    second = timing_entries(ev.where(F.col("ts") >= split))
-    n_first = first.agg(F.count(F.lit(1))).scalar()
-    cols = ["query_text", "mission_group", "match_count", "durations_ms"]
-    return first.select(F.col("id").alias("old_id"), F.lit("first").alias("source"), *cols).unionByName(
-        second.select(F.col("id").alias("old_id"), F.lit("second").alias("source"), *cols)
-    ).select(
-        F.when(F.col("source") == "first", F.col("old_id")).otherwise(F.col("old_id") + n_first).alias("id"),
+    source = F.when(F.col("ts") < split, "first").when(F.col("ts") >= split, "second")
+    entries = timing_entries(query_events(spark, data_dir).withColumn("source", source).where("source IS NOT NULL"), "source")
+    n_first = entries.where("source = 'first'").agg(F.count(F.lit(1))).scalar()
+    return entries.select(
+        "id",
         "source",
-        "old_id",
-        *cols,
+        F.when(F.col("source") == "first", F.col("id")).otherwise(F.col("id") - n_first).alias("old_id"),
+        "query_text",
+        "mission_group",
+        "match_count",
+        "durations_ms",
     )
 
 

@@ -83,3 +83,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     with settings(df.sparkSession, BRIEF_SHUFFLES):
         return df.select("*").checkpoint()  # a frame follows the settings under which it was made
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back from a table of its own in the shared folder.
+
+    Its readers read only their columns, and joins with it are planned by its true size.
+    """
+    path = fresh_subdir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

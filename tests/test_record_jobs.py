@@ -93,6 +93,28 @@ def test_expected_rows(spark, data, job):
     assert len(got) == len(set(got)) and set(got) == EXPECTED[job]
 
 
+def test_merged_logs_are_read_once(spark, data):
+    merged = logs.timing_log_merge(spark, data)
+    # Their entries are gathered once and written: what is left reads these, not the log again.
+    assert merged.inputFiles() and not any("query_log" in path for path in merged.inputFiles())
+
+
+def test_odd_events_in_timing_entries(spark, tmp_path):
+    first, second = dt.datetime(2025, 2, 1), dt.datetime(2025, 4, 1)
+    events = [
+        (1, first, "q", None, 3, None), (1, first, "q", None, 3, None), (2, first, "q", None, 3, 7), (3, first, None, None, None, 5),
+        (4, None, "q", None, 3, 9), (5, second, None, None, None, 6), (6, second, "", "", 0, 8), (None, second, "n", None, 3, 4),
+    ]
+    spark.createDataFrame(events, "event_id long, ts timestamp, query string, mission_group string, match_count int, duration_ms long").write.parquet(f"{tmp_path}/query_log.parquet")
+    rows = lambda job: sorted(tuple(r)[: -1 if job is logs.timing_log_rollup else None] for r in job(spark, str(tmp_path)).collect())
+    # An event without a time is the earliest one, but belongs to neither of two logs.
+    assert rows(logs.timing_log_rollup) == [(1, "q", None, 3, [9, None, 7]), (2, None, None, None, [5, 6]), (3, "n", None, 3, [4]), (4, "", "", 0, [8])]
+    assert rows(logs.timing_log_merge) == [
+        (1, "first", 1, "q", None, 3, [None, 7]), (2, "first", 2, None, None, None, [5]),
+        (3, "second", 1, "n", None, 3, [4]), (4, "second", 2, None, None, None, [6]), (5, "second", 3, "", "", 0, [8]),
+    ]
+
+
 def test_every_breach_is_listed_once(spark, data):
     got = [(r.record_id, r.rule) for r in records.metric_validation(spark, data).collect()]
     assert sorted(got) == [
