@@ -11,7 +11,7 @@ from statgrid.plans import ingest
 from statgrid.plans.logs import CACHE_TTL_DAYS, cache_hits, cache_rows, feedback_level, feedback_rows, query_events
 from statgrid.plans.questions import institution_mentions_of, topic_of, years_of
 from statgrid.plans.register import plain_name
-from statgrid.session import shared_dir
+from statgrid.session import shared_dir, written
 from statgrid.sources import raw_files as rf
 from statgrid.sources.tables import distinct_by_key, read_table
 
@@ -64,17 +64,20 @@ def answer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_of(events: DataFrame, providers: DataFrame, cells: DataFrame) -> DataFrame:
     """Requests per provider and year, and the number of titles with figures for both.
 
-    ``events`` holds each id once.  Every distinct question is read once, and
-    its requests are added up per session before they meet its providers and
-    years, so a question that everybody asks stays small.
+    ``events`` holds each id once.  They are written, as both the distinct
+    questions and the requests are read from them.  Every distinct question is
+    read once for the providers and years that it asks for, and all its requests
+    meet these in one join, which can be split where everybody asks the same.
     """
-    questions = events.select("query").distinct()
-    named = institution_mentions_of(questions, providers).select("query", F.explode("institutions").alias("provider_name"))
-    start = F.substring_index("year", "/", 1).try_cast("int").alias("start_year")
-    dated = questions.select("query", F.explode(years_of(F.col("query"))[0]).alias("year")).select("query", start).distinct()
-    sessions = events.groupBy("query", "session_id").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last"))
-    asked = sessions.join(named.join(dated, "query"), "query").groupBy("provider_name", "start_year").agg(
-        F.sum("n").alias("n_requests"), F.count_distinct("session_id").alias("n_sessions"), F.max("last").alias("last_asked")
+    events = written(events.select("query", "session_id", "ts"), "requests")
+    questions = written(events.select("query").distinct(), "questions")
+    start_years = F.array_distinct(F.transform(years_of(F.col("query"))[0], lambda y: F.substring_index(y, "/", 1).try_cast("int")))
+    named = institution_mentions_of(questions, providers).select(
+        "query", F.explode("institutions").alias("provider_name"), start_years.alias("start_years")
+    )
+    wanted = written(named.select("query", "provider_name", F.explode("start_years").alias("start_year")), "wanted")
+    asked = events.join(wanted, "query").groupBy("provider_name", "start_year").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_distinct("session_id").alias("n_sessions"), F.max("ts").alias("last_asked")
     )
     held = cells.where("value_num IS NOT NULL AND start_year IS NOT NULL").groupBy(
         plain_name(F.col("provider")).alias("name"), "start_year"

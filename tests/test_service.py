@@ -114,6 +114,19 @@ def test_demand_meets_published_figures(spark):
     }
 
 
+def test_demand_reads_the_log_once(spark, tmp_path):
+    at = dt.datetime(2024, 9, 1)
+    text = "Zed College in 2019/20"
+    asked = [(1, text, 7, at), (2, text, 7, None), (3, text, None, at), (4, None, 8, at), (5, "", 8, at), (6, "Zed College in 2019/20, 2019 and 2020", 9, None)]
+    spark.createDataFrame(asked, "event_id long, query string, session_id long, ts timestamp").write.parquet(f"{tmp_path}/log")
+    providers = spark.createDataFrame([("Zed College", None), ("", "Rye")], "provider_name string, city string")
+    cells = spark.createDataFrame([("Zed College", 2019, "Staff", 1.0), (None, 2019, "Staff", 1.0)], "provider string, start_year int, title string, value_num double")
+    found = coverage_of(spark.read.parquet(f"{tmp_path}/log"), providers, cells)
+    # Requests without a session count, but not as a session; those without a text name nobody.
+    assert {tuple(r) for r in found.collect()} == {("Zed College", 2019, 4, 2, at, 1), ("Zed College", 2020, 1, 1, None, 0)}
+    assert found.inputFiles() and not any(f"{tmp_path}/log" in path for path in found.inputFiles())
+
+
 def test_stale_answers_match_a_plain_search(spark):
     rng = random.Random(5)
     start = dt.datetime(2024, 3, 1)
